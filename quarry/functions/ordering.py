@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import cut_lineage
+
 
 def global_rank(df: DataFrame, order: list, name: str = "rank", partitions: int | None = None) -> DataFrame:
     """Adds a 1-based ``name`` column numbering rows by ``order`` (ascending, nulls first).
@@ -23,6 +25,9 @@ def global_rank(df: DataFrame, order: list, name: str = "rank", partitions: int
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = df.repartitionByRange(n, *cols).withColumn("_pid", F.spark_partition_id())
     local = ranged.withColumn("_pos", F.row_number().over(Window.partitionBy("_pid").orderBy(*cols)))
+    # Range bounds come from a sample, so the partition of a row is fixed once
+    # by a reliable checkpoint before positions and offsets are combined.
+    local = cut_lineage(local)
     counts = local.groupBy("_pid").agg(F.max("_pos").alias("_n"))
     offsets = counts.select(
         "_pid",
