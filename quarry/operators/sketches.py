@@ -153,6 +153,13 @@ def fm_distinct_report(
     which leaves every maximum unchanged and hashes each (batch, key) once.
     """
     per_key = arr.groupBy("batch", "key").agg(F.count(F.lit(1)).alias("_n"))
+    return fm_report_from_keys(per_key, k, p, m, seed)
+
+
+def fm_report_from_keys(
+    per_key: DataFrame, k: int = FM_HASHES, p: int = FM_PRIME, m: int = FM_RANGE, seed: int = HASH_SEED
+) -> DataFrame:
+    """The FM report from ``batch, key, _n`` rows (arrivals per key and batch)."""
     registers = fm_registers(per_key, k, p, m, seed)
     counts = per_key.groupBy("batch").agg(
         F.sum("_n").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")
