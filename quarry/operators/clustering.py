@@ -101,24 +101,25 @@ def kmeans_assign(points: DataFrame, k: int, seed: int = 0, max_iter: int = 300)
     return model.transform(vectors).select("id", F.col("cluster").cast("int"))
 
 
-def small_cluster_outliers(
-    points: DataFrame, k: int, factor: int = 25, min_size: int = 20, seed: int = 0
-) -> DataFrame:
-    """``id, is_outlier``: members of groups under ``min_size`` points in a ``factor * k``-means."""
-    labels = kmeans_assign(points, factor * k, seed)
+def small_cluster_outliers(points: DataFrame, groups: int, min_size: int = 20, seed: int = 0) -> DataFrame:
+    """``id, is_outlier``: members of groups under ``min_size`` points in a ``groups``-means."""
+    labels = kmeans_assign(points, groups, seed)
     sizes = labels.groupBy("cluster").count()
     return labels.join(F.broadcast(sizes), "cluster").select(
         "id", (F.col("count") < min_size).alias("is_outlier")
     )
 
 
-def tiny_group_size(n_points: int, k: int, factor: int = 25, most: int = 20) -> int:
-    """Size under which a group of a ``factor * k``-means counts as tiny.
+def outlier_search_shape(n_points: int, k: int, factor: int = 25, most: int = 20) -> tuple[int, int]:
+    """``(groups, min_size)`` of the outlier search over ``n_points`` points.
 
-    A quarter of an even share, at least 2 and at most ``most``: loads of a
-    few thousand points then flag singletons only, large loads use ``most``.
+    ``factor * k`` groups, but never so many that a group averages under 8
+    points; a group is tiny under a quarter of an even share, at least 2 and
+    at most ``most``. Loads of a few hundred points then flag singletons
+    only; loads of tens of thousands use ``factor * k`` groups and ``most``.
     """
-    return int(max(2, min(most, n_points // (factor * k * 4))))
+    groups = int(max(k, min(factor * k, n_points // 8)))
+    return groups, int(max(2, min(most, n_points // (groups * 4))))
 
 
 def balanced_kmeans(

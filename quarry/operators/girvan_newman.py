@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators import graph as G
+from quarry.functions.ordering import global_rank
 from quarry.session import cut_lineage
 
 # The grouped function ships by value, so executors need not have this package installed.
@@ -44,16 +45,11 @@ SCORES = T.StructType(
 )
 
 
-def brandes_group(edges: pd.DataFrame, roots: pd.DataFrame) -> pd.DataFrame:
-    """Partial edge credits from the given roots, and each root's least reachable vertex."""
-    adj: dict[str, list[str]] = defaultdict(list)
-    pairs = zip(edges["src"], edges["dst"]) if len(edges) else ()
-    for s, d in pairs:
-        adj[s].append(d)
-        adj[d].append(s)
+def local_credits(adj: dict, roots) -> tuple[dict, list]:
+    """Brandes' accumulation from ``roots`` over ``adj``: edge credits and each root's least reachable vertex."""
     credit: dict[tuple[str, str], float] = defaultdict(float)
     label_rows = []
-    for root in roots["id"]:
+    for root in roots:
         level = {root: 0}
         sigma = {root: 1.0}
         parents: dict[str, list[str]] = defaultdict(list)
@@ -77,11 +73,101 @@ def brandes_group(edges: pd.DataFrame, roots: pd.DataFrame) -> pd.DataFrame:
                 credit[(p, w) if p < w else (w, p)] += share
                 held[p] += share
         label_rows.append((root, min(order)))
+    return credit, label_rows
+
+
+def brandes_group(edges: pd.DataFrame, roots: pd.DataFrame) -> pd.DataFrame:
+    """Partial edge credits from the given roots, and each root's least reachable vertex."""
+    adj: dict[str, list[str]] = defaultdict(list)
+    pairs = zip(edges["src"], edges["dst"]) if len(edges) else ()
+    for s, d in pairs:
+        adj[s].append(d)
+        adj[d].append(s)
+    credit, label_rows = local_credits(adj, roots["id"])
     rows = [(s, d, c, None, None) for (s, d), c in credit.items()]
     rows += [(None, None, None, r, lab) for r, lab in label_rows]
     return pd.DataFrame(rows, columns=SCORES.fieldNames())
 
 
+CUTS = T.StructType(
+    [
+        T.StructField("step", T.LongType()),
+        T.StructField("src", T.StringType()),
+        T.StructField("dst", T.StringType()),
+        T.StructField("betweenness", T.DoubleType()),
+        T.StructField("delta", T.LongType()),
+        T.StructField("pm_neg", T.DoubleType()),
+        T.StructField("pm_src", T.StringType()),
+        T.StructField("pm_dst", T.StringType()),
+    ]
+)
+
+
+def component_cut_sequence(edges: pd.DataFrame, m: int) -> pd.DataFrame:
+    """The Girvan-Newman cut sequence of one connected component, as far as it can matter.
+
+    Repeatedly cuts the edge of highest betweenness (rounded to 9 places,
+    ties by ``src`` then ``dst``) and rescores only the piece that held it.
+    Each row carries the cut's change of the residual modularity in integer
+    units, ``delta = change of sum over pieces of 4 m L - K^2 + S``, and the
+    running maximum of the sort key ``(-score, src, dst)`` that places the
+    cut in the merged order of all components. The sequence stops after its
+    first cut from step 2 on that does not raise the score: the global search
+    stops there or earlier.
+    """
+    adj: dict[str, set] = defaultdict(set)
+    for s_, d_ in zip(edges["src"], edges["dst"]):
+        adj[s_].add(d_)
+        adj[d_].add(s_)
+    original = {v: set(ns) for v, ns in adj.items()}
+
+    def term(piece: set) -> int:
+        inner = sum(len(original[v] & piece) for v in piece) // 2
+        k = sum(len(adj[v]) for v in piece)
+        sq = sum(len(adj[v]) ** 2 for v in piece)
+        return 4 * m * inner - k * k + sq
+
+    def score(piece: set) -> dict:
+        credit, _ = local_credits(adj, piece)
+        return {e: c / 2.0 for e, c in credit.items()}
+
+    piece_of = {v: 0 for v in adj}
+    pieces = {0: set(adj)}
+    bet = score(pieces[0])
+    rows = []
+    step, prefix, next_id = 0, None, 1
+    while bet:
+        src, dst = min(bet, key=lambda e: (-round(bet[e], 9), e[0], e[1]))
+        b = round(bet.pop((src, dst)), 9)
+        step += 1
+        pid = piece_of[src]
+        piece = pieces.pop(pid)
+        before = term(piece)
+        adj[src].discard(dst)
+        adj[dst].discard(src)
+        reach, queue = {src}, deque([src])
+        while queue:
+            v = queue.popleft()
+            for w in adj[v]:
+                if w not in reach:
+                    reach.add(w)
+                    queue.append(w)
+        parts = [piece] if dst in reach else [reach, piece - reach]
+        delta = sum(term(p) for p in parts) - before
+        key = (-b, src, dst)
+        prefix = key if prefix is None or key > prefix else prefix
+        rows.append((step, src, dst, b, delta, prefix[0], prefix[1], prefix[2]))
+        for p in parts:
+            pieces[next_id] = p
+            for v in p:
+                piece_of[v] = next_id
+            next_id += 1
+            bet.update(score(p))
+        if delta <= 0 and step >= 2:
+            break
+    return pd.DataFrame(rows, columns=CUTS.fieldNames())
+
+
 def score_components(edges: DataFrame, labels: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame]:
     """``(scores, labels)`` for the components in ``labels``.
 
@@ -143,10 +229,69 @@ def girvan_newman(
     edges: DataFrame,
     max_cuts: int | None = None,
     task_edge_limit: int = 2_000_000,
+) -> SearchResult:
+    """Cut the top edge, score the partition, repeat; return the best-scoring partition.
+
+    Betweenness changes only inside the piece that held the cut edge, so each
+    connected component's cut sequence is independent of the others. When
+    the largest component has at most ``task_edge_limit`` edges (a checked
+    bound), every component's sequence is computed inside one task of a
+    grouped ``applyInPandas``. The sequences are then merged into the global
+    order, in which the next cut is always the top edge of the whole graph:
+    sorting all cuts by the running maximum of their key ``(-score, src,
+    dst)`` within their component, then by step, gives exactly that order.
+    The search stops at the first cut after the first whose modularity
+    change is not positive; the best partition is the connected components
+    of the graph without the cuts before it. Larger components fall back to
+    :func:`girvan_newman_iterative`.
+    """
+    original = cut_lineage(edges.select("src", "dst"))
+    m = original.count()
+    verts = G.vertices(original)
+    if m == 0:
+        return SearchResult(verts.select("id", F.col("id").alias("community")), None, 0, False)
+    labels = cut_lineage(G.connected_components(original))
+    with_comp = original.join(labels.select(F.col("id").alias("src"), "community"), "src")
+    largest = with_comp.groupBy("community").count().agg(F.max("count")).first()[0]
+    if largest > task_edge_limit:
+        return girvan_newman_iterative(original, max_cuts)
+
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        return component_cut_sequence(group, m)
+
+    seq = cut_lineage(with_comp.groupBy("community").applyInPandas(run, CUTS))
+    ranked = cut_lineage(global_rank(seq, ["pm_neg", "pm_src", "pm_dst", "step"]))
+    stats = ranked.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.when((F.col("rank") >= 2) & (F.col("delta") <= 0), F.col("rank"))).alias("stop"),
+    ).first()
+    total, stop = int(stats["n"]), stats["stop"]
+    best = total if stop is None else int(stop) - 1
+    limited = False
+    if max_cuts is not None and best > max_cuts:
+        best, limited = max_cuts, True
+    q0 = G.modularity(original, original, labels, m).first()["q_residual"]
+    if best == 0:
+        return SearchResult(labels, None, 0, limited)
+    gain = ranked.where(F.col("rank") <= best).agg(F.sum("delta")).first()[0]
+    best_q = q0 + float(gain) / (8.0 * m * m)
+    cuts = ranked.where(F.col("rank") <= best).select("src", "dst")
+    remaining = original.join(cuts, ["src", "dst"], "left_anti")
+    best_labels = cut_lineage(G.connected_components(remaining, verts))
+    made = best if stop is None or limited else best + 1
+    return SearchResult(best_labels, best_q, made, limited)
+
+
+def girvan_newman_iterative(
+    edges: DataFrame,
+    max_cuts: int | None = None,
+    task_edge_limit: int = 2_000_000,
     buckets: int = 8,
 ) -> SearchResult:
     """Cut the top edge, score the partition, repeat; return the best-scoring partition.
 
+    One Spark round per cut; used for components too large for one task.
+
     Partitions are the connected components of the current graph (vertices
     isolated by cuts included) and are scored with the residual modularity
     against the original graph. The first cut's partition is the first best;

@@ -81,8 +81,8 @@ def small_cluster_outliers(
     """``id, is_outlier``: points in tiny groups of a ``factor * k``-means of all valid points."""
     points, _ = load_points(spark, tables_dir)
     points = cut_lineage(points)
-    size = C.tiny_group_size(points.count(), k, factor)
-    return C.small_cluster_outliers(points, k, factor, size, seed)
+    groups, size = C.outlier_search_shape(points.count(), k, factor)
+    return C.small_cluster_outliers(points, groups, size, seed)
 
 
 def first_load(spark: SparkSession, tables_dir: str, n_loads: int = N_LOADS, seed: int = SEED) -> tuple[DataFrame, int]:
@@ -104,7 +104,7 @@ def compress_retained(spark: SparkSession, tables_dir: str, k: int = K, seed: in
     """``id, kind, cluster``: the first load's outliers re-clustered into compression clusters
     (``kind='CS'``) and singletons left retained (``kind='RS'``)."""
     load, _ = first_load(spark, tables_dir, seed=seed)
-    flags = C.small_cluster_outliers(load, k, OUTLIER_FACTOR, C.tiny_group_size(load.count(), k), seed)
+    flags = C.small_cluster_outliers(load, *C.outlier_search_shape(load.count(), k, OUTLIER_FACTOR), seed)
     retained = cut_lineage(load.join(flags.where("is_outlier"), "id", "left_semi"))
     return C.compress_retained(retained, RS_FACTOR * k, "c0-", seed)
 
@@ -187,7 +187,7 @@ def bfr(
     # Load 0: outliers of a fine k-means go to the RS, k-means of the rest seeds the DS.
     load = cut_lineage(chunked.where(F.col("chunk") == 0).select("id", "features"))
     n0 = load.count()
-    flags = C.small_cluster_outliers(load, k, OUTLIER_FACTOR, C.tiny_group_size(n0, k), seed)
+    flags = C.small_cluster_outliers(load, *C.outlier_search_shape(n0, k, OUTLIER_FACTOR), seed)
     flags = cut_lineage(flags)
     inliers = load.join(flags.where(~F.col("is_outlier")), "id", "left_semi")
     seeds = C.kmeans_assign(cut_lineage(inliers), k, seed)
