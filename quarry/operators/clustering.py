@@ -335,8 +335,72 @@ def pair_distances(summaries: DataFrame, targets: DataFrame, scale: str = "stdde
     return out.select("cluster", F.col("_n.other").alias("other"), F.col("_n.distance").alias("distance"))
 
 
+def _merge_rounds(names: list, n: list, sums, sumsqs, limit: float, scale: str, max_rounds: int):
+    """The merge rounds of ``merge_close_clusters`` over summaries held as arrays.
+
+    Same arithmetic as the column expressions: moments from the sums,
+    floored divisors, squared terms added left to right, the smaller of the
+    two directed distances, ties broken by the lesser name.
+    """
+    import numpy as np
+
+    names = list(names)
+    n = np.asarray(n, dtype=np.int64)
+    sums = np.asarray(sums, dtype=np.float64).reshape(len(names), -1)
+    sumsqs = np.asarray(sumsqs, dtype=np.float64).reshape(len(names), -1)
+    into = {c: c for c in names}
+    for _ in range(max_rounds):
+        if len(names) < 2:
+            break
+        nd = n.astype(np.float64)[:, None]
+        centroid = sums / nd
+        variance = np.maximum(sumsqs / nd - centroid * centroid, 0.0)
+        div = np.maximum(variance, VARIANCE_FLOOR)
+        if scale == "stddev":
+            div = np.sqrt(div)
+        elif scale != "variance":
+            raise ValueError(f"unknown scale {scale!r}")
+        # directed[i, j]: centroid i measured under cluster j's spread.
+        t = (centroid[:, None, :] - centroid[None, :, :]) / div[None, :, :]
+        directed = np.sqrt(np.cumsum(t * t, axis=2)[:, :, -1])
+        dist = np.minimum(directed, directed.T)
+        order = sorted(range(len(names)), key=lambda i: names[i])
+        nearest = []
+        for i in range(len(names)):
+            best = None
+            for j in order:
+                if j != i and (best is None or dist[i, j] < dist[i, best]):
+                    best = j
+            nearest.append(best)
+        pairs = {
+            i: nearest[i]
+            for i in range(len(names))
+            if nearest[nearest[i]] == i and dist[i, nearest[i]] < limit and names[i] > names[nearest[i]]
+        }
+        if not pairs:
+            break
+        keep = [i for i in range(len(names)) if i not in pairs]
+        pos = {i: k for k, i in enumerate(keep)}
+        new_n, new_s, new_q = n[keep].copy(), sums[keep].copy(), sumsqs[keep].copy()
+        for i, j in pairs.items():
+            new_n[pos[j]] += n[i]
+            new_s[pos[j]] += sums[i]
+            new_q[pos[j]] += sumsqs[i]
+            gone, kept = names[i], names[j]
+            for c, target in into.items():
+                if target == gone:
+                    into[c] = kept
+        names, n, sums, sumsqs = [names[i] for i in keep], new_n, new_s, new_q
+    return names, n, sums, sumsqs, into
+
+
 def merge_close_clusters(
-    summaries: DataFrame, d: int, alpha: float = 2.0, scale: str = "stddev", max_rounds: int = 1000
+    summaries: DataFrame,
+    d: int,
+    alpha: float = 2.0,
+    scale: str = "stddev",
+    max_rounds: int = 1000,
+    collect_limit: int = MAX_CLUSTERS_PER_ROW,
 ) -> tuple[DataFrame, DataFrame]:
     """``(merged_summaries, merge_map)``: merge mutual-nearest pairs closer than ``alpha * sqrt(d)``
     until no pair is that close.
@@ -345,8 +409,33 @@ def merge_close_clusters(
     name); a pair merges when each is the other's nearest, into the lesser
     name, by summing its summaries. ``merge_map`` is ``cluster, merged_into``
     for every input cluster (itself when never merged).
+
+    Summaries are model state, not data: their number is bounded by the
+    callers' parameters (a few compression clusters per cluster and load).
+    Up to ``collect_limit`` of them the rounds run on the collected
+    summaries, as MLlib's k-means keeps its centres; beyond that each round
+    is a distributed join.
     """
     limit = threshold(d, alpha)
+    count = summaries.count()
+    if 0 < count <= collect_limit:
+        spark = summaries.sparkSession
+        rows = summaries.select("cluster", "n", "sum", "sumsq").collect()
+        names, n, sums, sumsqs, into = _merge_rounds(
+            [r["cluster"] for r in rows],
+            [r["n"] for r in rows],
+            [r["sum"] for r in rows],
+            [r["sumsq"] for r in rows],
+            limit,
+            scale,
+            max_rounds,
+        )
+        merged = spark.createDataFrame(
+            [(c, int(k), [float(v) for v in s], [float(v) for v in q]) for c, k, s, q in zip(names, n, sums, sumsqs)],
+            "cluster string, n long, sum array<double>, sumsq array<double>",
+        )
+        mapping = spark.createDataFrame(list(into.items()), "cluster string, merged_into string")
+        return with_moments(merged), mapping
     current = summaries.select("cluster", "n", "sum", "sumsq", "centroid", "variance")
     mapping = summaries.select("cluster", F.col("cluster").alias("merged_into"))
     for _ in range(max_rounds):

@@ -119,6 +119,31 @@ def test_merge_close_clusters(spark):
     assert sizes == {"a": 4, "c": 2}
 
 
+@pytest.mark.parametrize("seed", [0, 1, 2])
+def test_merge_close_clusters_paths_agree(spark, seed):
+    # Random small clusters, some sharing a centre so distances tie.
+    rnd = random.Random(seed)
+    rows = []
+    for c in range(30):
+        centre = [rnd.choice([0.0, 1.0, 3.0, 8.0]) + rnd.random() * 2 for _ in range(3)]
+        if c % 7 == 0:
+            centre = [1.0, 1.0, 1.0]
+        for _ in range(rnd.randint(1, 4)):
+            rows.append((f"c{c:02d}", [x + rnd.gauss(0, 0.5) for x in centre]))
+    s = C.cluster_summaries(spark.createDataFrame(rows, "cluster string, features array<double>"), 3)
+    local = C.merge_close_clusters(s, 3)
+    spread = C.merge_close_clusters(s, 3, collect_limit=0)
+
+    def as_sets(pair):
+        merged, mapping = pair
+        m = {r["cluster"]: r["merged_into"] for r in mapping.collect()}
+        summ = {r["cluster"]: (r["n"], [round(v, 9) for v in r["sum"]]) for r in merged.collect()}
+        return m, summ
+
+    assert as_sets(local) == as_sets(spread)
+    assert len(as_sets(local)[1]) < 30
+
+
 def test_bfr_recovers_planted_clusters(spark):
     pts, truth = _planted(spark)
     result = P.bfr(pts, 3, k=3, n_loads=5, seed=4)
