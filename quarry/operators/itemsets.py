@@ -173,22 +173,33 @@ def prune_candidates(candidates: DataFrame, prev: DataFrame, group: str | None =
 def count_support(items: DataFrame, candidates: DataFrame, group: str | None = None) -> DataFrame:
     """``items, support``: baskets containing every item of each candidate (0 allowed).
 
-    Containment as a join: candidate items meet basket items on the item,
-    and a (candidate, basket) pair whose match count equals the candidate's
-    size is a containing basket. Both sides are long form, so a large basket
-    or a popular item is spread by the shuffle (and by AQE's skew handling)
-    rather than held in one row.
+    Containment as joins: each candidate meets the baskets holding its first
+    item (an equi-join on the item), and every further item is checked with
+    an equi-join on ``(basket_id, item)`` against the distinct basket items,
+    so the rows only shrink after the first step. Both sides are long form:
+    a large basket or a popular item is spread by the shuffle (and by AQE's
+    skew handling) rather than held in one row, and no pairs within a basket
+    are formed.
     """
     gcols = [group] if group else []
     cand = candidates.select(*gcols, "items", F.size("items").alias("_k"))
-    exploded = cand.select(*gcols, "items", "_k", F.explode("items").alias("item"))
-    matched = exploded.join(items.select(*gcols, "basket_id", "item"), gcols + ["item"])
-    per_basket = matched.groupBy(*gcols, "items", "_k", "basket_id").agg(F.count(F.lit(1)).alias("_m"))
-    contained = (
-        per_basket.where(F.col("_m") == F.col("_k"))
-        .groupBy(*gcols, "items")
-        .agg(F.count(F.lit(1)).alias("support"))
+    basket_items = items.select(*gcols, "basket_id", "item")
+    hits = (
+        cand.select(*gcols, "items", "_k", F.col("items")[0].alias("item"))
+        .join(basket_items, gcols + ["item"])
+        .select(*gcols, "items", "_k", "basket_id")
     )
+    longest = cand.agg(F.max("_k")).first()[0] or 0
+    present = basket_items.withColumn("_hit", F.lit(True))
+    for j in range(1, longest):
+        # Candidates of size <= j are already complete (their item j is null).
+        probe = hits.withColumn("item", F.get("items", F.lit(j)))
+        hits = (
+            probe.join(present, gcols + ["basket_id", "item"], "left")
+            .where((F.col("_k") <= j) | F.col("_hit"))
+            .select(*gcols, "items", "_k", "basket_id")
+        )
+    contained = hits.groupBy(*gcols, "items").agg(F.count(F.lit(1)).alias("support"))
     return cand.join(contained, gcols + ["items"], "left").select(
         *gcols, "items", F.coalesce("support", F.lit(0)).cast("long").alias("support")
     )
