@@ -417,10 +417,10 @@ def merge_close_clusters(
     is a distributed join.
     """
     limit = threshold(d, alpha)
-    count = summaries.count()
-    if 0 < count <= collect_limit:
+    # One job reads at most collect_limit + 1 summaries; more than that takes the distributed rounds.
+    rows = summaries.select("cluster", "n", "sum", "sumsq").limit(collect_limit + 1).collect() if collect_limit > 0 else []
+    if 0 < len(rows) <= collect_limit:
         spark = summaries.sparkSession
-        rows = summaries.select("cluster", "n", "sum", "sumsq").collect()
         names, n, sums, sumsqs, into = _merge_rounds(
             [r["cluster"] for r in rows],
             [r["n"] for r in rows],
