@@ -145,7 +145,7 @@ def _compress_and_merge(points, assign, cs_parts, d, k, rnd, seed, alpha, scale)
     assign = assign.where(F.col("kind") != "RS").unionByName(compressed)
     new_cs = _summaries_of(points, compressed, "CS", d)
     cs = C.add_summaries(cs_parts.unionByName(new_cs), d)
-    cs, mapping = C.merge_close_clusters(cut_lineage(cs), d, alpha, scale)
+    cs, mapping = C.merge_close_clusters(cs, d, alpha, scale)
     moved = F.broadcast(mapping.where(F.col("cluster") != F.col("merged_into")))
     assign = assign.join(moved, "cluster", "left").select(
         "id", "kind", F.coalesce("merged_into", "cluster").alias("cluster")
