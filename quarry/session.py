@@ -3,14 +3,13 @@
 Iterative jobs (graph traversals, level-wise mining, BFR rounds) cut their
 lineage with reliable checkpoints written to the folder named by
 ``spark.checkpoint.dir``. On a cluster that must be a shared folder
-(HDFS, S3, ...); it is read from the session and never invented, except on a
-``local[...]`` master where a private temporary folder is acceptable.
+(HDFS, S3, ...). Where it is unset, checkpoints go to a folder under the
+session's warehouse, which executors share as well.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +26,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return os.path.dirname(current.rstrip("/")) if _is_generated(current) else current
     configured = spark.conf.get(_CONF_KEY, None) or sc.getConf().get(_CONF_KEY, None)
     if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                f"{_CONF_KEY} is not set; point it at a shared folder reachable by all executors"
-            )
-        configured = tempfile.mkdtemp(prefix="quarry-ckpt-")
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         spark.conf.set(_CONF_KEY, configured)
     sc.setCheckpointDir(configured)
     return configured
