@@ -1,17 +1,13 @@
-"""Shared fixtures: one local Spark session, DuckDB views over the test tables, comparisons."""
+"""Shared fixtures: one local Spark session and the test tables' folders."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["reviews", "businesses", "visits", "grocery_lines", "id_stream", "points"]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -44,43 +40,3 @@ def sf_small(data_root):
 @pytest.fixture(scope="session")
 def sf_mid(data_root):
     return os.path.join(data_root, "sf0.01")
-
-
-def duck_views(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(tables_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v, digits=6):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.asDict().items()))
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
-    if hasattr(v, "tolist"):
-        return _norm(v.tolist(), digits)
-    return v
-
-
-def rows_of_spark(df, digits=6):
-    return sorted((tuple(_norm(x, digits) for x in r) for r in df.collect()), key=repr)
-
-
-def rows_of_sql(con, sql, digits=6):
-    return sorted((tuple(_norm(x, digits) for x in r) for r in con.execute(sql).fetchall()), key=repr)
-
-
-def assert_same_rows(df, con, sql, digits=6):
-    got = rows_of_spark(df, digits)
-    want = rows_of_sql(con, sql, digits)
-    assert len(got) == len(want), (len(got), len(want))
-    assert got == want

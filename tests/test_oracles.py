@@ -10,9 +10,9 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, duck_views
 from quarry.plans import baskets, graphs, reviews, streams
 from quarry.streaming import jobs as stream_jobs
+from sql_compare import assert_same_rows, duck_views
 
 
 def _pairs():
