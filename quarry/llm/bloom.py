@@ -14,7 +14,9 @@ BITS_PER_KEY = 12
 HASHES = 4
 #: Largest filter that is sent to every executor: 32 MB.
 MAX_FILTER_BITS = 1 << 28
-MAX_PREFILTER_BITS = 1 << 24
+#: Largest filter that thins a table before a join: 1 MB.
+MAX_PREFILTER_BITS = 1 << 23
+PREFILTER_SHARDS = 16
 
 
 @dataclass(frozen=True)
@@ -78,9 +80,23 @@ def build_cascade(listed: DataFrame, universe: DataFrame, bits_per_key: int = BI
     return FilterCascade(levels)
 
 
-def prefilter(keys: DataFrame) -> BloomLevel:
-    """A filter that lets all of ``keys`` through and few others, to thin a table before it is shuffled for a join.
+def with_maybe(table: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Adds ``maybe``: true for every row whose ``column`` is among ``keys``, and for few others.
 
-    Its size is limited: with very many keys it lets more rows through, and the join stays exact.
+    Thins a table before it is shuffled for a join with ``keys``. The filter is
+    a small table of shards that is sent to every executor. Its size is
+    limited: with very many keys it lets more rows through, and the join stays
+    exact.
     """
-    return build_filter(keys, min(MAX_PREFILTER_BITS, max(1024, -(-keys.count() * BITS_PER_KEY // 64) * 64)))
+    keys = keys.toDF("key")
+    shard_bits = min(MAX_PREFILTER_BITS, max(4096, keys.count() * BITS_PER_KEY)) // PREFILTER_SHARDS // 64 * 64
+    shard = lambda key: F.pmod(F.xxhash64(F.lit(0), key), F.lit(PREFILTER_SHARDS))
+    positions = lambda key: F.array(*BloomLevel.positions(key, 1, shard_bits))
+    bits = keys.select(shard(F.col("key")).alias("shard"), F.explode(positions(F.col("key"))).alias("at"))
+    words = bits.groupBy("shard", F.shiftright("at", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(at % 64 as int)))").alias("bits"))
+    held = [[0] * (shard_bits // 64) for _ in range(PREFILTER_SHARDS)]
+    for row in words.collect():  # at most MAX_PREFILTER_BITS / 64 rows
+        held[row["shard"]][row["word"]] = row["bits"]
+    shards = table.sparkSession.createDataFrame(list(enumerate(held)), "_shard long, _words array<bigint>")
+    test = F.forall(positions(F.col(column)), lambda at: F.getbit(F.get("_words", F.shiftright(at, 6).cast("int")), F.pmod(at, F.lit(64)).cast("int")) == 1)
+    return table.join(F.broadcast(shards), shard(F.col(column)) == F.col("_shard")).select(*[F.col(f"`{c}`") for c in table.columns], test.alias("maybe"))
