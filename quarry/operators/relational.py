@@ -7,8 +7,6 @@ outer-join-then-filter of the city averages into an inner join.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,8 +18,8 @@ def count_rows(df: DataFrame) -> DataFrame:
 
 def year_predicate(ts: Column, year: int) -> Column:
     """Half-open calendar-year range ``[Y-01-01, Y+1-01-01)`` on a zone-less timestamp."""
-    lo = F.lit(_dt.datetime(year, 1, 1)).cast("timestamp_ntz")
-    hi = F.lit(_dt.datetime(year + 1, 1, 1)).cast("timestamp_ntz")
+    lo = F.lit(f"{year:04d}-01-01 00:00:00").cast("timestamp_ntz")
+    hi = F.lit(f"{year + 1:04d}-01-01 00:00:00").cast("timestamp_ntz")
     return (ts >= lo) & (ts < hi)
 
 

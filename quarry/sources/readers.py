@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.sources import schemas
 
-DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
+DATE_PATTERN = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$"
 
 
 def read_table(
@@ -33,7 +33,8 @@ def read_table(
 
 def parse_timestamp_strict(text: Column, what: str = "date") -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text to ``timestamp_ntz``; text that does not parse fails the job."""
-    parsed = F.try_to_timestamp(text, F.lit(DATE_FORMAT)).cast("timestamp_ntz")
+    # Cast without passing through the session's time zone, where some hours don't exist.
+    parsed = F.when(text.rlike(DATE_PATTERN), text.try_cast("timestamp_ntz"))
     return F.when(text.isNull(), F.lit(None).cast("timestamp_ntz")).otherwise(
         F.coalesce(
             parsed,

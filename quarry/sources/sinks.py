@@ -110,11 +110,14 @@ def write_communities_report(communities: DataFrame, path: str) -> None:
 
 def write_betweenness_report(scores: DataFrame, path: str) -> None:
     """``('src', 'dst'),score`` per edge with the score rounded to 5 places, in rank order."""
+    score = F.bround("betweenness", 5)
+    # Doubles from ten million up would print with an exponent.
+    plain = F.regexp_replace(score.cast("decimal(38,5)").cast("string"), "0{1,4}$", "")
     lines = scores.select(
         "rank",
         F.concat(
             F.lit("('"), "src", F.lit("', '"), "dst", F.lit("'),"),
-            F.bround("betweenness", 5).cast("string"),
+            F.when(score >= 1e7, plain).otherwise(score.cast("string")),
         ).alias("line"),
     )
     write_lines(lines, path, [F.col("rank")], single_file=False)

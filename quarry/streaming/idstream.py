@@ -318,11 +318,15 @@ class Reservoir:
 
 def read_id_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parquet",
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """The id stream's files in ``source_dir`` matching ``pattern`` as a streaming DataFrame."""
-    reader = spark.readStream.schema(schemas.ID_STREAM).option("pathGlobFilter", pattern)
+    """The files, or folders of part files, in ``source_dir`` matching ``pattern`` as a streaming DataFrame."""
+    found = f"{source_dir.rstrip('/')}/{pattern}"
+    files = spark.read.schema(schemas.ID_STREAM).parquet(found).inputFiles()
+    reader = spark.readStream.schema(schemas.ID_STREAM)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    if files and files[0].split("/")[-2] != source_dir.rstrip("/").split("/")[-1]:
+        return reader.parquet(found)  # the table is a folder
+    return reader.option("pathGlobFilter", pattern).parquet(source_dir)
 
 
 def run_id_stream(
