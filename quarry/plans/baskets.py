@@ -258,6 +258,16 @@ def interaction_itemsets(
     return _mine(user_items(spark, tables_dir), support, out_dir, method)
 
 
+def son_itemsets(
+    spark: SparkSession,
+    tables_dir: str,
+    support: int = VISIT_SUPPORT,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """The frequent sets of businesses by SON: first-pass candidates counted over all baskets."""
+    return _mine(user_items(spark, tables_dir), support, out_dir, "son")
+
+
 def business_itemsets(
     spark: SparkSession,
     tables_dir: str,
@@ -321,6 +331,7 @@ _KEPT_PRODUCTS = f"""(SELECT basket_id, product_id AS item FROM {_CLEANED}
                       HAVING count(DISTINCT product_id) > {GROCERY_MIN_ITEMS}))"""
 
 INTERACTION_ITEMSETS_SQL = itemsets_sql(_USER_ITEMS, VISIT_SUPPORT)
+SON_ITEMSETS_SQL = INTERACTION_ITEMSETS_SQL
 BUSINESS_ITEMSETS_SQL = itemsets_sql(_BUSINESS_ITEMS, VISIT_SUPPORT)
 BASKET_ITEMSETS_SQL = itemsets_sql(_KEPT_PRODUCTS, GROCERY_SUPPORT)
 FREQUENT_ITEMSETS_UP_TO_SIZE_SQL = itemsets_sql(_USER_ITEMS, VISIT_SUPPORT, max_levels=MAX_SIZE)
