@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -108,6 +109,24 @@ def test_repeated_lines_keep_the_first(spark, odd_documents):
     assert lines.without_repeated_lines(odd_documents.limit(0)).count() == 0
 
 
+def test_simhash_takes_the_majority_of_each_bit(spark):
+    texts = [" ".join(f"w{k % 997}" for k in range(n)) for n in (5, 127, 128, 40_000)]
+    for row in lines.with_simhash(spark.createDataFrame([(t,) for t in texts], "words string")).collect():
+        hashes = [xxhash.xxh64_intdigest(w, seed=42) for w in row["words"].split(" ")]
+        most = sum(1 << at for at in range(64) if 2 * sum(h >> at & 1 for h in hashes) > len(hashes))
+        assert row["code"] % 2**64 == most
+
+
+def test_similar_lines_behind_an_unlike_representative(spark):
+    alike = " ".join(f"word{k}" for k in range(40))
+    # All three share their SimHash, but the line that comes first is unlike the others.
+    rows = [(1, 0, "x" * len(alike)), (2, 0, alike), (3, 0, alike + "s")]
+    table = spark.createDataFrame([(line, code, len(words), words) for line, code, words in rows], "line long, code long, length int, words string")
+    # A pair that the first round links, so that there is a second one.
+    other = spark.createDataFrame([(4, -1, len(alike), alike), (5, -1, len(alike), alike)], table.schema)
+    assert {(r["line"], r["other"]) for r in lines.similar_lines(table.union(other)).collect()} == {(3, 2), (5, 4)}
+
+
 def test_linked_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(1)
     base = rng.standard_normal((40, 32))
