@@ -233,6 +233,7 @@ def bfr(
             F.coalesce("ds", "cluster").alias("cluster"),
         )
         assign = cut_lineage(assign)
+        rounds[-1] = _counts(assign, n_loads)  # the last load's counts include the fold
     labels = assign.select(
         "id", F.when(F.col("kind") == "DS", F.col("cluster").cast("int")).otherwise(F.lit(-1)).alias("cluster")
     )
@@ -258,7 +259,7 @@ def bfr_clustering(spark: SparkSession, tables_dir: str, k: int = K, seed: int =
 
 
 def bfr_round_counts(spark: SparkSession, tables_dir: str, k: int = K, seed: int = SEED) -> DataFrame:
-    """``round, n_ds, n_cs_clusters, n_cs, n_rs`` after each load."""
+    """``round, n_ds, n_cs_clusters, n_cs, n_rs`` after each load, the last one after the final fold."""
     return bfr_run(spark, tables_dir, k, seed).rounds
 
 

@@ -167,3 +167,4 @@ def test_bfr_recovers_planted_clusters(spark):
     assert [r["round"] for r in rounds] == [1, 2, 3, 4, 5]
     last = rounds[-1]
     assert last["n_ds"] + last["n_cs"] + last["n_rs"] == len(truth)
+    assert last["n_ds"] == sum(c != -1 for c in labels.values())
