@@ -16,8 +16,6 @@ from pyspark.sql import types as T
 from quarry.functions.ordering import global_rank
 from quarry.session import cut_lineage
 
-MAX_LEVELS = 10_000
-
 
 # ---------------------------------------------------------------- building graphs
 
@@ -111,7 +109,7 @@ def connected_components(edges: DataFrame, vertex_ids: DataFrame | None = None)
         verts = verts.unionByName(vertex_ids.select("id")).distinct()
     labels = cut_lineage(verts.select("id", F.col("id").alias("label")))
     adj = cut_lineage(directed(edges))
-    for _ in range(MAX_LEVELS):
+    while True:
         offered = adj.join(labels.withColumnRenamed("id", "nbr").withColumnRenamed("label", "offer"), "nbr").select(
             "id", "offer"
         )
@@ -202,7 +200,7 @@ def bfs(edges: DataFrame, roots: DataFrame | None = None) -> DataFrame:
     previous = frontier.limit(0)
     found = [frontier]
     level = 0
-    while not frontier.isEmpty() and level < MAX_LEVELS:
+    while not frontier.isEmpty():
         level += 1
         step = frontier.select("root", F.col("id").alias("parent"), F.col("sigma").alias("ps")).join(
             adj.withColumnRenamed("id", "parent"), "parent"
