@@ -17,7 +17,9 @@ plan stays exact at any cluster count.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -31,6 +33,12 @@ from quarry.session import cut_lineage
 VARIANCE_FLOOR = 1e-12
 # Most clusters folded into one broadcast row (each holds two arrays of d doubles).
 MAX_CLUSTERS_PER_ROW = 20_000
+# K-means has converged when no centre moves farther; sums in another order move them by less.
+CENTRE_TOLERANCE = 1e-9
+# Groups under this part of an even share of the points are tiny.
+TINY_SHARE = 0.3
+# Cells of the distance matrix that cluster merging holds at a time.
+DISTANCE_CELLS = 1 << 22
 
 
 # ------------------------------------------------------------------ points
@@ -81,14 +89,17 @@ def split_chunks(points: DataFrame, n: int = 5, seed: int = 0) -> DataFrame:
 # ------------------------------------------------------------------ k-means
 
 
-def kmeans_fit(points: DataFrame, k: int, seed: int = 0, max_iter: int = 300):
-    """An MLlib k-means model over ``features`` (run until no centre moves, or ``max_iter``)."""
+def kmeans_fit(points: DataFrame, k: int, seed: int = 0, max_iter: int = 1000):
+    """An MLlib k-means model over ``features``, run until no centre moves; raises if ``max_iter`` rounds don't suffice."""
     vectors = points.select("id", array_to_vector("features").alias("vec"))
-    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="vec", predictionCol="cluster")
-    return km.fit(vectors), vectors
+    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=CENTRE_TOLERANCE, featuresCol="vec", predictionCol="cluster")
+    model = km.fit(vectors)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"k-means with k={k} has not converged after {max_iter} rounds")
+    return model, vectors
 
 
-def kmeans_assign(points: DataFrame, k: int, seed: int = 0, max_iter: int = 300) -> DataFrame:
+def kmeans_assign(points: DataFrame, k: int, seed: int = 0, max_iter: int = 1000) -> DataFrame:
     """``id, cluster``: Euclidean k-means labels 0..k-1.
 
     Fewer distinct points than ``k`` lowers k to the number of points; a
@@ -101,25 +112,17 @@ def kmeans_assign(points: DataFrame, k: int, seed: int = 0, max_iter: int = 300)
     return model.transform(vectors).select("id", F.col("cluster").cast("int"))
 
 
-def small_cluster_outliers(points: DataFrame, groups: int, min_size: int = 20, seed: int = 0) -> DataFrame:
-    """``id, is_outlier``: members of groups under ``min_size`` points in a ``groups``-means."""
-    labels = kmeans_assign(points, groups, seed)
-    sizes = labels.groupBy("cluster").count()
-    return labels.join(F.broadcast(sizes), "cluster").select(
-        "id", (F.col("count") < min_size).alias("is_outlier")
-    )
-
+def small_cluster_outliers(points: DataFrame, groups: int, tiny_share: float = TINY_SHARE, seed: int = 0) -> DataFrame:
+    """``id, is_outlier``: members of tiny groups in a ``groups``-means.
 
-def outlier_search_shape(n_points: int, k: int, factor: int = 25, most: int = 20) -> tuple[int, int]:
-    """``(groups, min_size)`` of the outlier search over ``n_points`` points.
-
-    ``factor * k`` groups, but never so many that a group averages under 8
-    points; a group is tiny under a quarter of an even share, at least 2 and
-    at most ``most``. Loads of a few hundred points then flag singletons
-    only; loads of tens of thousands use ``factor * k`` groups and ``most``.
+    A group is tiny when it holds less than ``tiny_share`` of an even share of
+    the points, so the same distribution gives the same outliers at any size.
+    Points as few as the groups have no outliers.
     """
-    groups = int(max(k, min(factor * k, n_points // 8)))
-    return groups, int(max(2, min(most, n_points // (groups * 4))))
+    labels = cut_lineage(kmeans_assign(points, groups, seed))
+    sizes = labels.groupBy("cluster").count()
+    even = labels.count() / max(groups, 1)
+    return labels.join(F.broadcast(sizes), "cluster").select("id", (F.col("count") < tiny_share * even).alias("is_outlier"))
 
 
 def balanced_kmeans(
@@ -228,32 +231,25 @@ def _cluster_rows(summaries: DataFrame, scale: str) -> list[DataFrame]:
     ]
 
 
+def _with_nearest(table: DataFrame, summaries: DataFrame, scale: str, distance: Callable[[Column], Column]) -> DataFrame:
+    """Adds ``distance, cluster`` of the summary with the least ``distance(summary)`` (ties: least name)."""
+    out, found = table, []
+    for i, row in enumerate(_cluster_rows(summaries, scale)):
+        entry = lambda c: F.struct(distance(c).alias("distance"), c["cluster"].alias("cluster"))
+        found.append(f"_nearest{i}")
+        out = out.crossJoin(F.broadcast(row)).withColumn(found[-1], F.array_min(F.transform("clusters", entry))).drop("clusters")
+    best = F.least(*found) if len(found) > 1 else F.col(found[0])
+    out = out.withColumn("_best", best).drop(*found)
+    return out.withColumn("distance", F.col("_best.distance")).withColumn("cluster", F.col("_best.cluster")).drop("_best")
+
+
 def nearest_cluster(points: DataFrame, summaries: DataFrame, scale: str = "stddev") -> DataFrame:
     """Points with ``distance, cluster`` of their nearest summary (ties: least cluster name).
 
     ``points`` carry ``features``; ``summaries`` carry ``cluster, centroid,
     variance``. A point with no summary to measure gets nulls.
     """
-    best = None
-    out = points
-    for i, row in enumerate(_cluster_rows(summaries, scale)):
-        col = f"_nearest{i}"
-        near = F.array_min(
-            F.transform(
-                "clusters",
-                lambda c: F.struct(
-                    mahalanobis(F.col("features"), c["centroid"], c["divisor"]).alias("distance"),
-                    c["cluster"].alias("cluster"),
-                ),
-            )
-        )
-        out = out.crossJoin(F.broadcast(row)).withColumn(col, near).drop("clusters")
-        best = F.col(col) if best is None else F.least(best, F.col(col))
-        best_cols = [c for c in out.columns if c.startswith("_nearest")]
-    out = out.withColumn("_best", best).drop(*best_cols)
-    return out.withColumn("distance", F.col("_best.distance")).withColumn(
-        "cluster", F.col("_best.cluster")
-    ).drop("_best")
+    return _with_nearest(points, summaries, scale, lambda c: mahalanobis(F.col("features"), c["centroid"], c["divisor"]))
 
 
 def threshold(d: int, alpha: float = 2.0) -> float:
@@ -304,104 +300,23 @@ def compress_retained(retained: DataFrame, k: int, prefix: str, seed: int = 0) -
     )
 
 
-def pair_distances(summaries: DataFrame, targets: DataFrame, scale: str = "stddev") -> DataFrame:
-    """``cluster, other, distance`` from each summary to its nearest target cluster other than itself.
-
-    The distance between two clusters is the smaller of the two directed
-    ones: each centroid measured under the other's spread. Targets are
-    broadcast as one array row (their number is bounded by the caller).
-    """
-    rows = _cluster_rows(targets, scale)
-    if len(rows) != 1:
-        raise ValueError("too many target clusters for one broadcast row")
-    me = summaries.select(
-        F.col("cluster").cast("string").alias("cluster"),
-        "centroid",
-        scale_of(F.col("variance"), scale).alias("divisor"),
-    )
-    near = F.array_min(
-        F.transform(
-            F.filter("clusters", lambda c: c["cluster"] != F.col("cluster")),
-            lambda c: F.struct(
-                F.least(
-                    mahalanobis(F.col("centroid"), c["centroid"], c["divisor"]),
-                    mahalanobis(c["centroid"], F.col("centroid"), F.col("divisor")),
-                ).alias("distance"),
-                c["cluster"].alias("other"),
-            ),
-        )
-    )
-    out = me.crossJoin(F.broadcast(rows[0])).select("cluster", near.alias("_n"))
-    return out.select("cluster", F.col("_n.other").alias("other"), F.col("_n.distance").alias("distance"))
-
+def _nearest_others(centroid: np.ndarray, divisor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each cluster's nearest other one and its distance; ties go to the first. Works on blocks of bounded size."""
+    n, d = centroid.shape
+    nearest, least = np.empty(n, np.int64), np.empty(n)
+    step = max(1, DISTANCE_CELLS // (n * d))
+    for at in range(0, n, step):
+        rows = slice(at, min(n, at + step))
+        gap = centroid[rows, None, :] - centroid[None, :, :]
+        # The smaller of both directions: each centroid measured under the other's spread.
+        distance = np.sqrt(np.minimum(((gap / divisor[None, :, :]) ** 2).sum(axis=2), ((gap / divisor[rows, None, :]) ** 2).sum(axis=2)))
+        distance[np.arange(len(distance)), np.arange(rows.start, rows.stop)] = np.inf
+        nearest[rows] = distance.argmin(axis=1)
+        least[rows] = distance.min(axis=1)
+    return nearest, least
 
-def _merge_rounds(names: list, n: list, sums, sumsqs, limit: float, scale: str, max_rounds: int):
-    """The merge rounds of ``merge_close_clusters`` over summaries held as arrays.
 
-    Same arithmetic as the column expressions: moments from the sums,
-    floored divisors, squared terms added left to right, the smaller of the
-    two directed distances, ties broken by the lesser name.
-    """
-    import numpy as np
-
-    names = list(names)
-    n = np.asarray(n, dtype=np.int64)
-    sums = np.asarray(sums, dtype=np.float64).reshape(len(names), -1)
-    sumsqs = np.asarray(sumsqs, dtype=np.float64).reshape(len(names), -1)
-    into = {c: c for c in names}
-    for _ in range(max_rounds):
-        if len(names) < 2:
-            break
-        nd = n.astype(np.float64)[:, None]
-        centroid = sums / nd
-        variance = np.maximum(sumsqs / nd - centroid * centroid, 0.0)
-        div = np.maximum(variance, VARIANCE_FLOOR)
-        if scale == "stddev":
-            div = np.sqrt(div)
-        elif scale != "variance":
-            raise ValueError(f"unknown scale {scale!r}")
-        # directed[i, j]: centroid i measured under cluster j's spread.
-        t = (centroid[:, None, :] - centroid[None, :, :]) / div[None, :, :]
-        directed = np.sqrt(np.cumsum(t * t, axis=2)[:, :, -1])
-        dist = np.minimum(directed, directed.T)
-        order = sorted(range(len(names)), key=lambda i: names[i])
-        nearest = []
-        for i in range(len(names)):
-            best = None
-            for j in order:
-                if j != i and (best is None or dist[i, j] < dist[i, best]):
-                    best = j
-            nearest.append(best)
-        pairs = {
-            i: nearest[i]
-            for i in range(len(names))
-            if nearest[nearest[i]] == i and dist[i, nearest[i]] < limit and names[i] > names[nearest[i]]
-        }
-        if not pairs:
-            break
-        keep = [i for i in range(len(names)) if i not in pairs]
-        pos = {i: k for k, i in enumerate(keep)}
-        new_n, new_s, new_q = n[keep].copy(), sums[keep].copy(), sumsqs[keep].copy()
-        for i, j in pairs.items():
-            new_n[pos[j]] += n[i]
-            new_s[pos[j]] += sums[i]
-            new_q[pos[j]] += sumsqs[i]
-            gone, kept = names[i], names[j]
-            for c, target in into.items():
-                if target == gone:
-                    into[c] = kept
-        names, n, sums, sumsqs = [names[i] for i in keep], new_n, new_s, new_q
-    return names, n, sums, sumsqs, into
-
-
-def merge_close_clusters(
-    summaries: DataFrame,
-    d: int,
-    alpha: float = 2.0,
-    scale: str = "stddev",
-    max_rounds: int = 1000,
-    collect_limit: int = MAX_CLUSTERS_PER_ROW,
-) -> tuple[DataFrame, DataFrame]:
+def merge_close_clusters(summaries: DataFrame, d: int, alpha: float = 2.0, scale: str = "stddev") -> tuple[DataFrame, DataFrame]:
     """``(merged_summaries, merge_map)``: merge mutual-nearest pairs closer than ``alpha * sqrt(d)``
     until no pair is that close.
 
@@ -411,58 +326,40 @@ def merge_close_clusters(
     for every input cluster (itself when never merged).
 
     Summaries are model state, not data: their number is bounded by the
-    callers' parameters (a few compression clusters per cluster and load).
-    Up to ``collect_limit`` of them the rounds run on the collected
-    summaries, as MLlib's k-means keeps its centres; beyond that each round
-    is a distributed join.
+    callers' parameters (a few compression clusters per cluster and load), so
+    the driver keeps them, as MLlib's k-means keeps its centres.
     """
-    limit = threshold(d, alpha)
-    # One job reads at most collect_limit + 1 summaries; more than that takes the distributed rounds.
-    rows = summaries.select("cluster", "n", "sum", "sumsq").limit(collect_limit + 1).collect() if collect_limit > 0 else []
-    if 0 < len(rows) <= collect_limit:
-        spark = summaries.sparkSession
-        names, n, sums, sumsqs, into = _merge_rounds(
-            [r["cluster"] for r in rows],
-            [r["n"] for r in rows],
-            [r["sum"] for r in rows],
-            [r["sumsq"] for r in rows],
-            limit,
-            scale,
-            max_rounds,
-        )
-        merged = spark.createDataFrame(
-            [(c, int(k), [float(v) for v in s], [float(v) for v in q]) for c, k, s, q in zip(names, n, sums, sumsqs)],
-            "cluster string, n long, sum array<double>, sumsq array<double>",
-        )
-        mapping = spark.createDataFrame(list(into.items()), "cluster string, merged_into string")
-        return with_moments(merged), mapping
-    current = summaries.select("cluster", "n", "sum", "sumsq", "centroid", "variance")
-    mapping = summaries.select("cluster", F.col("cluster").alias("merged_into"))
-    for _ in range(max_rounds):
-        current = cut_lineage(current)
-        if current.count() < 2:
+    if scale not in ("stddev", "variance"):
+        raise ValueError(f"unknown scale {scale!r}")
+    spark = summaries.sparkSession
+    rows = sorted(summaries.select("cluster", "n", "sum", "sumsq").collect(), key=lambda r: r["cluster"])
+    names = [r["cluster"] for r in rows]
+    n = np.array([r["n"] for r in rows], np.int64)
+    sums = np.array([r["sum"] for r in rows], np.float64).reshape(len(rows), d)
+    sumsqs = np.array([r["sumsq"] for r in rows], np.float64).reshape(len(rows), d)
+    into = np.arange(len(rows))  # the cluster that each input cluster is part of now
+    left = np.arange(len(rows))
+    while len(left) > 1:
+        size = n[left, None].astype(np.float64)
+        centroid = sums[left] / size
+        divisor = np.maximum(sumsqs[left] / size - centroid * centroid, VARIANCE_FLOOR)
+        nearest, distance = _nearest_others(centroid, np.sqrt(divisor) if scale == "stddev" else divisor)
+        here = np.arange(len(left))
+        merging = (nearest[nearest] == here) & (distance < threshold(d, alpha)) & (here > nearest)
+        if not merging.any():
             break
-        near = pair_distances(current, current, scale)
-        a, b = near.alias("a"), near.alias("b")
-        pairs = (
-            a.join(b, (F.col("a.other") == F.col("b.cluster")) & (F.col("b.other") == F.col("a.cluster")))
-            .where((F.col("a.distance") < F.lit(limit)) & (F.col("a.cluster") > F.col("a.other")))
-            .select(F.col("a.cluster").alias("cluster"), F.col("a.other").alias("into"))
-        )
-        pairs = cut_lineage(pairs)
-        if pairs.count() == 0:
-            break
-        rename = F.broadcast(pairs)
-        renamed = current.join(rename, "cluster", "left").withColumn(
-            "cluster", F.coalesce("into", "cluster")
-        )
-        current = add_summaries(renamed.select("cluster", "n", "sum", "sumsq"), d)
-        mapping = (
-            mapping.join(rename.withColumnRenamed("cluster", "merged_into"), "merged_into", "left")
-            .select("cluster", F.coalesce("into", "merged_into").alias("merged_into"))
-        )
-        mapping = cut_lineage(mapping)
-    return current, mapping
+        gone, kept = left[merging], left[nearest[merging]]
+        for total in (n, sums, sumsqs):
+            total[kept] += total[gone]
+        target = np.arange(len(rows))
+        target[gone] = kept
+        into, left = target[into], left[~merging]
+    merged = [(names[i], int(n[i]), sums[i].tolist(), sumsqs[i].tolist()) for i in left]
+    mapping = [(name, names[i]) for name, i in zip(names, into)]
+    return (
+        with_moments(spark.createDataFrame(merged, "cluster string, n long, sum array<double>, sumsq array<double>")),
+        spark.createDataFrame(mapping, "cluster string, merged_into string"),
+    )
 
 
 def absorb_clusters(
@@ -470,27 +367,13 @@ def absorb_clusters(
 ) -> DataFrame:
     """``cluster, merged_into, distance``: each compression cluster with its nearest discard
     cluster (smaller directed distance), ``merged_into`` null unless closer than ``alpha * sqrt(d)``."""
-    if cs.limit(1).count() == 0 or ds.limit(1).count() == 0:
-        return cs.select("cluster", F.lit(None).cast("string").alias("merged_into"), F.lit(None).cast("double").alias("distance"))
-    rows = _cluster_rows(ds, scale)
-    if len(rows) != 1:
-        raise ValueError("too many discard clusters for one broadcast row")
-    me = cs.select("cluster", "centroid", scale_of(F.col("variance"), scale).alias("divisor"))
-    near = F.array_min(
-        F.transform(
-            "clusters",
-            lambda c: F.struct(
-                F.least(
-                    mahalanobis(F.col("centroid"), c["centroid"], c["divisor"]),
-                    mahalanobis(c["centroid"], F.col("centroid"), F.col("divisor")),
-                ).alias("distance"),
-                c["cluster"].alias("other"),
-            ),
-        )
+    me = cs.select(F.col("cluster").alias("_cs"), "centroid", scale_of(F.col("variance"), scale).alias("divisor"))
+    either = lambda c: F.least(
+        mahalanobis(F.col("centroid"), c["centroid"], c["divisor"]),
+        mahalanobis(c["centroid"], F.col("centroid"), F.col("divisor")),
     )
-    out = me.crossJoin(F.broadcast(rows[0])).select("cluster", near.alias("_n"))
-    return out.select(
-        "cluster",
-        F.when(F.col("_n.distance") < F.lit(threshold(d, alpha)), F.col("_n.other")).alias("merged_into"),
-        F.col("_n.distance").alias("distance"),
+    return _with_nearest(me, ds, scale, either).select(
+        F.col("_cs").alias("cluster"),
+        F.when(F.col("distance") < F.lit(threshold(d, alpha)), F.col("cluster")).alias("merged_into"),
+        "distance",
     )

@@ -80,9 +80,7 @@ def small_cluster_outliers(
 ) -> DataFrame:
     """``id, is_outlier``: points in tiny groups of a ``factor * k``-means of all valid points."""
     points, _ = load_points(spark, tables_dir)
-    points = cut_lineage(points)
-    groups, size = C.outlier_search_shape(points.count(), k, factor)
-    return C.small_cluster_outliers(points, groups, size, seed)
+    return C.small_cluster_outliers(cut_lineage(points), factor * k, seed=seed)
 
 
 def first_load(spark: SparkSession, tables_dir: str, n_loads: int = N_LOADS, seed: int = SEED) -> tuple[DataFrame, int]:
@@ -93,19 +91,24 @@ def first_load(spark: SparkSession, tables_dir: str, n_loads: int = N_LOADS, see
 
 
 def balanced_kmeans(spark: SparkSession, tables_dir: str, k: int = K, ratio: float = 1.8, seed: int = SEED) -> DataFrame:
-    """``id, cluster``: k-means of the first load, refitted with new seeds while the largest
-    cluster exceeds ``ratio`` times an even share."""
+    """``id, cluster, balanced``: k-means of the first load, refitted with new seeds while the
+    largest cluster exceeds ``ratio`` times an even share.
+
+    Some distributions have no such fit; the most even one of ten is then
+    returned with ``balanced`` false.
+    """
     load, _ = first_load(spark, tables_dir, seed=seed)
-    labels, _, _ = C.balanced_kmeans(load, k, ratio, seed)
-    return labels
+    labels, _, balanced = C.balanced_kmeans(load, k, ratio, seed)
+    return labels.withColumn("balanced", F.lit(balanced))
 
 
 def compress_retained(spark: SparkSession, tables_dir: str, k: int = K, seed: int = SEED) -> DataFrame:
-    """``id, kind, cluster``: the first load's outliers re-clustered into compression clusters
-    (``kind='CS'``) and singletons left retained (``kind='RS'``)."""
-    load, _ = first_load(spark, tables_dir, seed=seed)
-    flags = C.small_cluster_outliers(load, *C.outlier_search_shape(load.count(), k, OUTLIER_FACTOR), seed)
-    retained = cut_lineage(load.join(flags.where("is_outlier"), "id", "left_semi"))
+    """``id, kind, cluster``: the outliers among all valid points re-clustered into compression
+    clusters (``kind='CS'``) and singletons left retained (``kind='RS'``)."""
+    points, _ = load_points(spark, tables_dir)
+    points = cut_lineage(points)
+    flags = C.small_cluster_outliers(points, OUTLIER_FACTOR * k, seed=seed)
+    retained = cut_lineage(points.join(flags.where("is_outlier"), "id", "left_semi"))
     return C.compress_retained(retained, RS_FACTOR * k, "c0-", seed)
 
 
@@ -172,8 +175,13 @@ def bfr(
     alpha: float = ALPHA,
     scale: str = "stddev",
     absorb: bool = True,
+    outlier_factor: int = OUTLIER_FACTOR,
 ) -> BfrResult:
-    """Run BFR over ``points`` (``id, features``) of dimension ``d``."""
+    """Run BFR over ``points`` (``id, features``) of dimension ``d``.
+
+    The first load should hold several points for each of the
+    ``outlier_factor * k`` groups of its outlier search.
+    """
     spark = points.sparkSession
     chunked = cut_lineage(points.join(C.split_chunks(points, n_loads, seed), "id"))
     rounds = []
@@ -186,9 +194,7 @@ def bfr(
 
     # Load 0: outliers of a fine k-means go to the RS, k-means of the rest seeds the DS.
     load = cut_lineage(chunked.where(F.col("chunk") == 0).select("id", "features"))
-    n0 = load.count()
-    flags = C.small_cluster_outliers(load, *C.outlier_search_shape(n0, k, OUTLIER_FACTOR), seed)
-    flags = cut_lineage(flags)
+    flags = cut_lineage(C.small_cluster_outliers(load, outlier_factor * k, seed=seed))
     inliers = load.join(flags.where(~F.col("is_outlier")), "id", "left_semi")
     seeds = C.kmeans_assign(cut_lineage(inliers), k, seed)
     assign = seeds.select("id", F.lit("DS").alias("kind"), F.col("cluster").cast("string").alias("cluster"))

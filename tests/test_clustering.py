@@ -119,33 +119,97 @@ def test_merge_close_clusters(spark):
     assert sizes == {"a": 4, "c": 2}
 
 
-@pytest.mark.parametrize("seed", [0, 1, 2])
-def test_merge_close_clusters_paths_agree(spark, seed):
-    # Random small clusters, some sharing a centre so distances tie.
-    rnd = random.Random(seed)
-    rows = []
+def _merged_by_hand(members, limit):
+    """Merges mutual-nearest clusters one round at a time; ``members`` maps each name to its points."""
+    members = {name: list(points) for name, points in members.items()}
+    into = {name: name for name in members}
+
+    def moments(points):
+        mean = [sum(x) / len(points) for x in zip(*points)]
+        spread = [sum(v * v for v in x) / len(points) - m * m for x, m in zip(zip(*points), mean)]
+        return mean, [math.sqrt(max(v, C.VARIANCE_FLOOR)) for v in spread]
+
+    while True:
+        known = {name: moments(points) for name, points in members.items()}
+
+        def distance(a, b):
+            (x, s), (y, t) = known[a], known[b]
+            return min(math.dist([v / w for v, w in zip(x, u)], [v / w for v, w in zip(y, u)]) for u in (s, t))
+
+        near = {a: min((distance(a, b), b) for b in known if b != a) for a in known}
+        pairs = [(a, b) for a, (far, b) in near.items() if a > b and near[b][1] == a and far < limit]
+        if not pairs:
+            return members, into
+        for gone, kept in pairs:
+            members[kept] += members.pop(gone)
+            into = {name: kept if now == gone else now for name, now in into.items()}
+
+
+@pytest.mark.parametrize("cells", [1, 1 << 22])
+def test_merge_close_clusters_equals_merging_by_hand(spark, monkeypatch, cells):
+    monkeypatch.setattr(C, "DISTANCE_CELLS", cells)  # one cluster at a time, or all at once
+    rnd = random.Random(3)
+    members = {}
     for c in range(30):
-        centre = [rnd.choice([0.0, 1.0, 3.0, 8.0]) + rnd.random() * 2 for _ in range(3)]
-        if c % 7 == 0:
-            centre = [1.0, 1.0, 1.0]
-        for _ in range(rnd.randint(1, 4)):
-            rows.append((f"c{c:02d}", [x + rnd.gauss(0, 0.5) for x in centre]))
-    s = C.cluster_summaries(spark.createDataFrame(rows, "cluster string, features array<double>"), 3)
-    local = C.merge_close_clusters(s, 3)
-    spread = C.merge_close_clusters(s, 3, collect_limit=0)
-
-    def as_sets(pair):
-        merged, mapping = pair
-        m = {r["cluster"]: r["merged_into"] for r in mapping.collect()}
-        summ = {r["cluster"]: (r["n"], [round(v, 9) for v in r["sum"]]) for r in merged.collect()}
-        return m, summ
-
-    assert as_sets(local) == as_sets(spread)
-    assert len(as_sets(local)[1]) < 30
+        centre = [rnd.choice([0.0, 4.0, 9.0, 30.0]) + rnd.random() * 2 for _ in range(3)]
+        members[f"c{c:02d}"] = [[x + rnd.gauss(0, 0.5) for x in centre] for _ in range(rnd.randint(3, 6))]
+    rows = [(name, point) for name, points in members.items() for point in points]
+    summaries = C.cluster_summaries(spark.createDataFrame(rows, "cluster string, features array<double>"), 3)
+    merged, mapping = C.merge_close_clusters(summaries, 3)
+    left, into = _merged_by_hand(members, C.threshold(3))
+    assert {r["cluster"]: r["merged_into"] for r in mapping.collect()} == into
+    assert {r["cluster"]: r["n"] for r in merged.collect()} == {name: len(points) for name, points in left.items()}
+    assert 1 < len(left) < 30
+
+
+def test_merge_without_clusters(spark):
+    none = C.cluster_summaries(spark.createDataFrame([], "cluster string, features array<double>"), 3)
+    merged, mapping = C.merge_close_clusters(none, 3)
+    assert merged.count() == mapping.count() == 0
+
+
+def test_absorb_clusters_takes_the_nearest_close_one(spark, monkeypatch):
+    def summaries(centres):
+        rows = [(name, [x + step, y - step]) for name, (x, y) in centres.items() for step in (-1.0, 1.0)]
+        return C.cluster_summaries(spark.createDataFrame(rows, "cluster string, features array<double>"), 2)
+
+    ds = summaries({"0": (0.0, 0.0), "1": (50.0, 0.0), "2": (3.0, 0.0)})
+    cs = summaries({"near": (1.0, 0.0), "far": (20.0, 20.0)})
+    for most in (20_000, 1):  # one broadcast row, or one for each cluster or so
+        monkeypatch.setattr(C, "MAX_CLUSTERS_PER_ROW", most)
+        found = {r["cluster"]: (r["merged_into"], r["distance"]) for r in C.absorb_clusters(cs, ds, 2).collect()}
+        assert found["near"] == ("0", pytest.approx(1.0))
+        assert found["far"][0] is None and found["far"][1] > C.threshold(2)
+    alone = C.absorb_clusters(cs, ds.limit(0), 2).collect()
+    assert [(r["merged_into"], r["distance"]) for r in alone] == [(None, None)] * 2
+
+
+def test_compress_retained_groups_neighbours(spark):
+    points = spark.createDataFrame([(1, [0.0, 0.0]), (2, [0.1, 0.0]), (3, [90.0, 0.0]), (4, [0.0, 90.0])], "id bigint, features array<double>")
+    found = {r["id"]: (r["kind"], r["cluster"]) for r in C.compress_retained(points, 50, "c-").collect()}
+    assert found[1] == found[2] and found[1][0] == "CS" and found[1][1].startswith("c-")
+    assert found[3] == found[4] == ("RS", None)
+    assert [r["kind"] for r in C.compress_retained(points.where("id = 3"), 50, "c-").collect()] == ["RS"]
+
+
+@pytest.mark.parametrize("copies", [1, 20])
+def test_outliers_do_not_depend_on_the_number_of_rows(spark, copies):
+    points, truth = _planted(spark)
+    many = points.select((F.col("id") * 100).alias("id"), "features", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy"))
+    flags = C.small_cluster_outliers(many.select((F.col("id") + F.col("copy")).alias("id"), "features"), 15).collect()
+    assert len(flags) == copies * len(truth)
+    assert all(r["is_outlier"] for r in flags if truth[r["id"] // 100] is None)
+    assert sum(r["is_outlier"] for r in flags if truth[r["id"] // 100]) < 0.1 * len(flags)
+
+
+def test_unfinished_kmeans_is_an_error(spark):
+    points, _ = _planted(spark)
+    with pytest.raises(RuntimeError, match="not converged"):
+        C.kmeans_assign(points, 20, max_iter=1)
 
 
 def test_bfr_recovers_planted_clusters(spark):
-    pts, truth = _planted(spark)
+    pts, truth = _planted(spark, n_per=(3000, 2000, 1000))
     result = P.bfr(pts, 3, k=3, n_loads=5, seed=4)
     labels = {r["id"]: r["cluster"] for r in result.labels.collect()}
     assert set(labels) == set(truth)
