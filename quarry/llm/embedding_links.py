@@ -34,8 +34,7 @@ BLOCK_VECTORS = 500
 def learn_codes(sample: np.ndarray, rounds: int = 30, seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
     """A matrix and thresholds whose signs give TABLES * BITS bits, balanced over ``sample``."""
     mean = sample.mean(axis=0)
-    _, _, axes = np.linalg.svd(sample - mean, full_matrices=True)
-    axes = axes.T
+    _, axes = np.linalg.eigh((sample - mean).T @ (sample - mean))
     projected = (sample - mean) @ axes
     rng = np.random.default_rng(seed)
     matrices: list[np.ndarray] = []
