@@ -75,23 +75,20 @@ def _stars(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         label = new
 
 
-def _compare(group: pd.DataFrame, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
-    """Ids, weighted number of new links and star centre of the group's vectors that have any."""
-    vectors = np.stack(group["vector"].to_numpy()).astype(float)
-    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
-    low, high, own = (int(group[c].iloc[0]) if c != "chunk" else group[c].to_numpy() for c in ("low", "high", "chunk"))
-    a, b = np.nonzero(vectors @ vectors.T >= similarity)
+def _compare(x: dict[str, np.ndarray], similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+    """Ids, weighted number of new links and star centre of the group's vectors that have any. ``vector`` has unit rows."""
+    a, b = np.nonzero(x["vector"] @ x["vector"].T >= similarity)
     # A block pair compares its two chunks with each other, a block with itself all of its vectors.
-    new = (a < b) & ((low == high) | (own[a] != own[b]))
+    new = (a < b) & ((x["low"][0] == x["high"][0]) | (x["chunk"][a] != x["chunk"][b]))
     a, b = a[new], b[new]
     if not len(a):
         return None
-    earlier = np.stack(group["codes"].to_numpy())[:, : int(group["table"].iloc[0])]
+    earlier = x["codes"][:, : x["table"][0]]
     first = ~(earlier[a] == earlier[b]).any(axis=1)
     a, b = a[first], b[first]
     if not len(a):
         return None
-    ids, weight = group["class_id"].to_numpy(), group["weight"].to_numpy()
+    ids, weight = x["class_id"], x["weight"]
     links = np.bincount(a, weight[b], len(ids)) + np.bincount(b, weight[a], len(ids))
     linked = np.flatnonzero(links)
     return ids[linked], links[linked].astype(np.int64), ids[_stars(a, b, len(ids))[linked]]
@@ -112,7 +109,13 @@ def _compared(similarity: float):
             waiting = None
             if batch is not None:
                 waiting, starts = rows.iloc[starts[-2] :], starts[:-1]
-            found = [_compare(rows.iloc[a:b], similarity) for a, b in zip(starts[:-1], starts[1:], strict=True) if b - a > 1]
+            groups = [(a, b) for a, b in zip(starts[:-1], starts[1:], strict=True) if b - a > 1]
+            if not groups:
+                continue
+            whole = {c: np.stack(rows[c].to_numpy()) if c in ("vector", "codes") else rows[c].to_numpy() for c in rows.columns}
+            whole["vector"] = whole["vector"].astype(float)
+            whole["vector"] /= np.linalg.norm(whole["vector"], axis=1)[:, None]
+            found = [_compare({c: x[a:b] for c, x in whole.items()}, similarity) for a, b in groups]
             found = [x for x in found if x is not None]
             if found:
                 ids, links, centres = (np.concatenate(x) for x in zip(*found, strict=True))
