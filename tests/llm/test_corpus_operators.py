@@ -109,22 +109,36 @@ def test_repeated_lines_keep_the_first(spark, odd_documents):
     assert lines.without_repeated_lines(odd_documents.limit(0)).count() == 0
 
 
-def test_simhash_takes_the_majority_of_each_bit(spark):
-    texts = [" ".join(f"w{k % 997}" for k in range(n)) for n in (5, 127, 128, 40_000)]
-    for row in lines.with_simhash(spark.createDataFrame([(t,) for t in texts], "words string")).collect():
-        hashes = [xxhash.xxh64_intdigest(w, seed=42) for w in row["words"].split(" ")]
-        most = sum(1 << at for at in range(64) if 2 * sum(h >> at & 1 for h in hashes) > len(hashes))
-        assert row["code"] % 2**64 == most
-
-
-def test_similar_lines_behind_an_unlike_representative(spark):
+def test_line_keys_come_from_all_shingles(spark):
+    texts = ["short", "é" * 7, *(" ".join(f"w{k % 997}" for k in range(n)) for n in (5, 60, 3000))]
+    table = spark.createDataFrame([(i, len(t), t) for i, t in enumerate(texts)], "line long, length int, words string")
+    signed = lambda h: h - 2**64 if h >= 2**63 else h
+    for row in lines.with_keys(table.union(table)).collect():
+        text = texts[row["line"]]
+        hashes = {xxhash.xxh64_intdigest(text[i : i + 6], seed=42) for i in range(max(1, len(text) - 5))}
+        least = [min(signed(h ^ (k * 0x9E3779B97F4A7C15 % 2**64)) for h in hashes) for k in range(32)]
+        expected = spark.range(1).select(*[F.xxhash64(F.lit(k), *[F.lit(least[(k + s) % 32]).cast("long") for s in (0, 1, 4, 9)]) for k in range(32)]).first()
+        assert row["length"] == len(text) and row["keys"] == list(expected)
+
+
+def test_short_lines_with_an_edited_word_are_found(spark):
+    rng = random.Random(6)
+    rows = []
+    for k in range(100):
+        words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(5, 8))) for _ in range(10)]
+        edited = [*words[:4], words[4][:-2] + "qx", *words[5:]]
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(edited))]
+    got = lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("lines_removed = 1").collect()
+    assert {r["doc_id"] for r in got} == set(range(1, 200, 2))
+
+
+def test_similar_lines_behind_unlike_representatives(spark):
     alike = " ".join(f"word{k}" for k in range(40))
-    # All three share their SimHash, but the line that comes first is unlike the others.
-    rows = [(1, 0, "x" * len(alike)), (2, 0, alike), (3, 0, alike + "s")]
-    table = spark.createDataFrame([(line, code, len(words), words) for line, code, words in rows], "line long, code long, length int, words string")
-    # A pair that the first round links, so that there is a second one.
-    other = spark.createDataFrame([(4, -1, len(alike), alike), (5, -1, len(alike), alike)], table.schema)
-    assert {(r["line"], r["other"]) for r in lines.similar_lines(table.union(other)).collect()} == {(3, 2), (5, 4)}
+    # All share their key, but the lines that come first are unlike the others and each other.
+    rows = [(k, 0, chr(65 + k) * len(alike)) for k in range(40)] + [(50, 0, alike), (51, 0, alike + "s")]
+    rows += [(60, -1, alike), (61, -1, alike)]
+    table = spark.createDataFrame([(line, [key], len(words), words) for line, key, words in rows], "line long, keys array<long>, length int, words string")
+    assert {(r["line"], r["other"]) for r in lines.similar_lines(table.drop("words"), table).collect()} == {(51, 50), (61, 60)}
 
 
 def test_linked_vectors_match_all_pairs(spark):
