@@ -141,6 +141,15 @@ def test_similar_lines_behind_unlike_representatives(spark):
     assert {(r["line"], r["other"]) for r in lines.similar_lines(table.drop("words"), table).collect()} == {(51, 50), (61, 60)}
 
 
+def test_long_lines_are_compared_by_characters(spark):
+    words = [f"word{k:04}" for k in range(400)]
+    typos = " ".join(w[:-1] + "x" if k % 2 else w for k, w in enumerate(words))
+    others = " ".join(w[:-3] + "xyz" if k % 2 else w for k, w in enumerate(words))
+    rows = [(i, [0], len(t), t) for i, t in enumerate([" ".join(words), typos, others], 1)]
+    table = spark.createDataFrame(rows, "line long, keys array<long>, length int, words string")
+    assert {(r["line"], r["other"]) for r in lines.similar_lines(table.drop("words"), table).collect()} == {(2, 1)}
+
+
 def test_linked_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(1)
     base = rng.standard_normal((40, 32))
