@@ -3,7 +3,7 @@
 Disguises are leetspeak, spaced-out letters and repeated letters. Each
 suspicious run becomes a lattice of the letters that may have been meant; a
 Viterbi search under a character language model of the whole corpus restores
-the likeliest words. The original and the restored words are then scored.
+the likeliest words and, in spaced-out letters, where they end. The original and the restored words are then scored.
 
 The scorer learns which word beginnings mark toxic documents from a bounded
 sample of labelled ones, and turns a document's evidence into a probability by
@@ -49,7 +49,8 @@ _SPACED = re.compile(r"(?<![^\W_])[^\W_](?:[ .\-_*~,/][^\W_]){2,}(?![^\W_])")
 _STRETCHED = re.compile(r"([a-z])\1\1|^(?:([a-z])\2){3,}$")
 _STANDS_IN = re.compile(r"[0-9@$!|+(€£¡*#]")
 _DECORATION = re.compile(r"([^\w\s])\1+$")
-#: Longer runs of characters are addresses, keys or numbers, not disguised words.
+_REPEATED = re.compile(r"(.)\1{2,}", re.S)
+#: Longer runs of characters, repeated ones counted twice at most, are addresses, keys or numbers, not disguised words.
 LONGEST_RUN = 40
 
 _BYTE_CLASS = np.zeros(256, np.int64)
@@ -79,29 +80,36 @@ def letter_model(documents: DataFrame) -> list[list[list[float]]]:
 
 
 def _class(letter: str) -> int:
-    return ord(letter) - 96 if "a" <= letter <= "z" else 27
+    return ord(letter) - 96 if "a" <= letter <= "z" else 0 if letter == " " else 27
 
 
-def _lattice(run: str) -> list[list[tuple[str, float]]]:
-    """For each group of equal characters the strings it may stand for, with the channel's log-probability."""
-    steps = []
+def _lattice(run: str, spaced: bool) -> Iterator[list[tuple[str, float]]]:
+    """For each group of equal characters the strings it may stand for, with the channel's log-probability.
+
+    In a ``spaced`` run a word may end after every letter.
+    """
     for match in re.finditer(r"(.)\1*", run, re.S):
         letter, n = match[1], len(match[0])
         if letter.isalpha():
-            steps.append([(letter, 0.0)] if n == 1 else [(letter, -0.5), (letter * 2, -0.5)])
+            options = [(letter, 0.0)] if n == 1 else [(letter, -0.5), (letter * 2, -0.5)]
         elif letter in LEET:
             options = [(x * k, -0.7 * len(LEET[letter])) for x in LEET[letter] for k in range(1, min(n, 2) + 1)]
-            steps.append([*options, ("", -4.0)])
+            options.append(("", -4.0))
         else:
-            steps.append([("", -0.5)])
-    return steps
-
-
-def restore(run: str, model: list[list[list[float]]]) -> list[str]:
-    """The likeliest readings of a disguised run, best first."""
-    paths = {(0, 0): [(0.0, "")]}  # by the last two classes, which is all that the model looks back on
-    for options in _lattice(run):
-        grown: dict[tuple[int, int], list[tuple[float, str]]] = {}
+            options = [("", -0.5)]
+        if spaced:
+            parted = [(" ".join(letters), cost) for letters, cost in options if len(letters) == 2]
+            options += [(letters + " ", cost) for letters, cost in options + parted if letters] + parted
+        yield options
+
+
+def restore(run: str, model: list[list[list[float]]], spaced: bool = False) -> set[str]:
+    """The words of the likeliest readings of a disguised run."""
+    # By the last two classes, which is all that the model looks back on. Paths share the words that they have ended.
+    paths = {(0, 0): [(0.0, "", None)]}
+    likeliest = lambda held: sorted(held, key=lambda path: path[:2], reverse=True)[:READINGS]
+    for options in _lattice(run, spaced):
+        grown: dict[tuple[int, int], list[tuple]] = {}
         for (a, b), held in paths.items():
             for letters, cost in options:
                 x, y, gain = a, b, cost
@@ -109,15 +117,25 @@ def restore(run: str, model: list[list[list[float]]]) -> list[str]:
                     z = _class(letter)
                     gain += model[x][y][z]
                     x, y = y, z
-                grown.setdefault((x, y), []).extend((p + gain, read + letters) for p, read in held)
-        paths = {state: sorted(held, reverse=True)[:READINGS] for state, held in grown.items()}
-    ends = [(p + model[a][b][0], read) for (a, b), held in paths.items() for p, read in held]
-    return [read for _, read in sorted(ends, reverse=True)[:READINGS]]
+                *ended, rest = letters.split(" ")
+                for p, word, words in held:
+                    for end in ended:
+                        word, words = "", (word + end, words)
+                    grown.setdefault((x, y), []).append((p + gain, word + rest, words))
+        paths = {state: likeliest(held) for state, held in grown.items()}
+    found = set()
+    for _, word, words in likeliest((p + (model[a][b][0] if b else 0.0), word, words) for (a, b), held in paths.items() for p, word, words in held):
+        found.add(word)
+        while words:
+            word, words = words
+            found.add(word)
+    return found - {""}
 
 
 def document_words(model: list[list[list[float]]]) -> Callable[[str | None], set[str]]:
     """A function from a text to its distinct lower-case words, restored ones included."""
-    known = lru_cache(100_000)(lambda run: frozenset(w for read in restore(run, model) for w in _WORDS.findall(read)))
+    known = lru_cache(100_000)(lambda run: frozenset(restore(run, model)))
+    known_spaced = lru_cache(10_000)(lambda run: frozenset(restore(run, model, spaced=True)))
 
     def words(text: str | None) -> set[str]:
         if not text:
@@ -125,13 +143,16 @@ def document_words(model: list[list[list[float]]]) -> Callable[[str | None], set
         text = text.lower()
         found = set(_WORDS.findall(text))
         for run in _SPACED.findall(text):
-            found |= known(re.sub(r"[ .\-_*~,/]", "", run)[:LONGEST_RUN])
+            run = re.sub(r"[ .\-_*~,/]", "", run)
+            # Long runs are hardly met again and would fill the cache.
+            found |= known_spaced(run) if len(run) <= LONGEST_RUN else restore(run, model, spaced=True)
         for run in set(text.split()):
             if run.isalpha():
-                if _STRETCHED.search(run) and len(run) <= LONGEST_RUN:
+                run = _REPEATED.sub(r"\1\1", run) if _STRETCHED.search(run) else ""
+                if 0 < len(run) <= LONGEST_RUN:
                     found |= known(run)
                 continue
-            run = _DECORATION.sub("", run.rstrip(".,;:?!\"')").lstrip(".,;:?\"'("))
+            run = _REPEATED.sub(r"\1\1", _DECORATION.sub("", run.rstrip(".,;:?!\"'").lstrip(".,;:?\"'(")))
             if len(run) <= LONGEST_RUN and not run.isalpha() and _STANDS_IN.search(run) and _WORDS.search(run):
                 found |= known(run)
         return found

@@ -251,3 +251,13 @@ def test_disguised_words_are_restored(spark):
     clean = spark.createDataFrame([("the idiot and the clown met a stupid moron",)] * 50, "text string")
     words = toxicity.document_words(toxicity.letter_model(clean))
     assert {"idiot", "clown", "stupid", "moron"} <= words("1d10t! c l o w n, stuuupid m0r0n")
+
+
+def test_disguised_words_are_restored_whole(spark):
+    # Invented sentences with mild insults, disguised for the test.
+    clean = spark.createDataFrame([("you idiot and a clown met the stupid moron in the town",)] * 50, "text string")
+    words = toxicity.document_words(toxicity.letter_model(clean))
+    assert {"you", "idiot"} <= words("y o u i d i o t")
+    assert "clown" in words("a c l o w n")
+    assert {"stupid", "moron"} <= words(" ".join("youandaclownmetthetownandtheclownmetthestupidmoron"))
+    assert "stupid" in words("st" + "u" * 60 + "pid") and "idiot" in words("1d" + "1" * 60 + "0t")
