@@ -152,9 +152,12 @@ def document_words(model: list[list[list[float]]]) -> Callable[[str | None], set
                 if 0 < len(run) <= LONGEST_RUN:
                     found |= known(run)
                 continue
-            run = _REPEATED.sub(r"\1\1", _DECORATION.sub("", run.rstrip(".,;:?!\"'").lstrip(".,;:?\"'(")))
-            if len(run) <= LONGEST_RUN and not run.isalpha() and _STANDS_IN.search(run) and _WORDS.search(run):
-                found |= known(run)
+            # Symbols at the end may be letters or decoration.
+            whole = run.strip(".,;:?\"'").lstrip("(")
+            bare = whole.rstrip(".,;:?!\"'")
+            for form in {_REPEATED.sub(r"\1\1", form) for form in (whole, bare, _DECORATION.sub("", bare))}:
+                if len(form) <= LONGEST_RUN and not form.isalpha() and _STANDS_IN.search(form):
+                    found |= known(form)
         return found
 
     return words

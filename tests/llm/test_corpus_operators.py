@@ -261,3 +261,11 @@ def test_disguised_words_are_restored_whole(spark):
     assert "clown" in words("a c l o w n")
     assert {"stupid", "moron"} <= words(" ".join("youandaclownmetthetownandtheclownmetthestupidmoron"))
     assert "stupid" in words("st" + "u" * 60 + "pid") and "idiot" in words("1d" + "1" * 60 + "0t")
+
+
+def test_words_of_symbols_are_restored(spark):
+    # Invented sentences with mild insults, disguised for the test.
+    clean = spark.createDataFrame([("the ass is a pile of shit",)] * 50, "text string")
+    words = toxicity.document_words(toxicity.letter_model(clean))
+    assert all("ass" in words(text) for text in ("a$$", "@$$", "(@$$!!", "a$$."))
+    assert "shit" in words("$#!7") and "shit" in words("$#!7!!!")
