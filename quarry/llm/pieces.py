@@ -13,8 +13,10 @@ A null or empty text has no pieces but the begin and end marks.
 from __future__ import annotations
 
 import heapq
+import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,6 +32,8 @@ SPACE = "▁"
 #: The model file in the tokenizer folder that the document query uses.
 PIECE_MODEL = "piece_bpe_32k.model"
 CACHED_WORDS = 200_000
+#: Longer words are merged with a heap and not kept.
+LONG_WORD = 100
 #: Pieces that are returned to Spark at once.
 PIECES_AT_ONCE = 1 << 20
 
@@ -74,9 +78,10 @@ class PieceModel:
             raise ValueError("only byte-pair models with byte fallback and without user-defined pieces can be read")
         if rules.remove_extra_whitespaces or not rules.escape_whitespaces or not rules.add_dummy_prefix:
             raise ValueError("only models that keep all spaces, and add one at the start, can be read")
-        self.pieces = {p.piece: (i, -p.score) for i, p in enumerate(model.pieces) if p.type == _NORMAL}
+        self.ids = {p.piece: i for i, p in enumerate(model.pieces) if p.type == _NORMAL}
+        self.costs = {p.piece: -p.score for p in model.pieces if p.type == _NORMAL}
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(model.pieces) if p.type == _BYTE}
-        if any(SPACE in piece.lstrip(SPACE) for piece in self.pieces):
+        if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError("only models without pieces that run over a space can be read")
         self.begin, self.end = (next(i for i, p in enumerate(model.pieces) if p.piece == mark) for mark in (model.trainer_spec.bos_piece, model.trainer_spec.eos_piece))
         self.surfaces = [p.piece.replace(SPACE, " ").encode() if p.type == _NORMAL else bytes([int(p.piece[3:5], 16)]) if p.type == _BYTE else b"" for p in model.pieces]
@@ -105,23 +110,39 @@ class PieceModel:
 
     def _merged(self, word: str) -> list[str]:
         """The word's pieces: the best pair of neighbours is joined until no two make a piece; of equal ones the first."""
+        if len(word) > LONG_WORD:
+            return self._merged_long(word)
+        parts, cost = list(word), self.costs.get
+        costs = [cost(a + b, math.inf) for a, b in zip(word, word[1:], strict=False)]
+        while costs and (least := min(costs)) < math.inf:
+            k = costs.index(least)
+            parts[k] += parts.pop(k + 1)
+            del costs[k]
+            if k:
+                costs[k - 1] = cost(parts[k - 1] + parts[k], math.inf)
+            if k < len(costs):
+                costs[k] = cost(parts[k] + parts[k + 1], math.inf)
+        return parts
+
+    def _merged_long(self, word: str) -> list[str]:
+        """The same with a heap of pairs, whose time hardly grows faster than the word."""
         parts = list(word)
         after = list(range(1, len(parts) + 1))
         before = list(range(-1, len(parts) - 1))
-        pairs: list[tuple[float, int, int, str]] = []
+        pairs: list[tuple[float, int, int, int]] = []
 
         def offer(left: int, right: int) -> None:
-            if left >= 0 and right < len(parts) and (known := self.pieces.get(parts[left] + parts[right])):
-                heapq.heappush(pairs, (known[1], left, right, parts[left] + parts[right]))
+            if left >= 0 and right < len(parts) and (cost := self.costs.get(parts[left] + parts[right])) is not None:
+                heapq.heappush(pairs, (cost, left, right, len(parts[left]) + len(parts[right])))
 
         for k in range(len(parts) - 1):
             offer(k, k + 1)
         while pairs:
-            _, left, right, joined = heapq.heappop(pairs)
-            # A part that was joined to its left neighbour is empty; one that has grown makes another text.
-            if not parts[left] or not parts[right] or len(parts[left]) + len(parts[right]) != len(joined):
+            _, left, right, length = heapq.heappop(pairs)
+            # A part that was joined to its left neighbour is empty; one that has grown makes a longer text.
+            if not parts[left] or not parts[right] or len(parts[left]) + len(parts[right]) != length:
                 continue
-            parts[left], parts[right] = joined, ""
+            parts[left], parts[right] = parts[left] + parts[right], ""
             after[left] = after[right]
             if after[right] < len(parts):
                 before[after[right]] = left
@@ -130,16 +151,17 @@ class PieceModel:
         return [p for p in parts if p]
 
     def _word(self, word: str) -> bytes:
-        """Pairs of piece id and number of characters, as little-endian unsigned 32-bit numbers."""
-        pairs: list[tuple[int, int]] = []
+        """Pairs of piece id and number of characters, as unsigned 32-bit numbers."""
+        pairs: list[int] = []
         for part in self._merged(word):
-            if part in self.pieces:
-                pairs.append((self.pieces[part][0], len(part)))
+            if (known := self.ids.get(part)) is not None:
+                pairs += (known, len(part))
             else:  # the character belongs to the last of its bytes
-                own = [self.bytes[b] for b in part.encode()]
-                pairs += [(i, 0) for i in own[:-1]] + [(own[-1], len(part))]
-        found = np.array(pairs, "<u4").tobytes()
-        if len(word) <= 100:
+                for b in part.encode():
+                    pairs += (self.bytes[b], 0)
+                pairs[-1] = 1
+        found = array("I", pairs).tobytes()
+        if len(word) <= LONG_WORD:
             if len(self._words) >= CACHED_WORDS:
                 self._words.clear()
             self._words[word] = found
@@ -151,7 +173,7 @@ class PieceModel:
             return np.array([self.begin, self.end], "<u4"), np.zeros(2, np.int64), np.zeros(2, np.int64)
         normal, places = self.normalise(text)
         known = self._words
-        pairs = np.frombuffer(b"".join([known.get(w) or self._word(w) for w in _WORDS.findall(normal)]), "<u4").reshape(-1, 2)
+        pairs = np.frombuffer(b"".join([known.get(w) or self._word(w) for w in _WORDS.findall(normal)]), np.uint32).reshape(-1, 2)
         if not text.isascii():
             points = np.frombuffer(text.encode("utf-32-le"), "<u4")
             sizes = 1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF).astype(np.int64)

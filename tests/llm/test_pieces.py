@@ -29,7 +29,8 @@ def odd_texts() -> list[str]:
     # Made-up mixtures of spaces, accents, wide and folded characters, controls and piece names.
     parts = ["a", "the", " ", "  ", "▁", "é", "é", "ﬁ", "Ａ", "　", "\0", "\x07", "​", "日本", "😀", "ｶﾞ", "½", "\r\n", "<s>", "<0x0A>", "100", " ", "."]
     rng = random.Random(6)
-    return ["", " ", "\n", *["".join(rng.choices(parts, k=rng.randint(1, 50))) for _ in range(1500)]]
+    long_words = ["".join(rng.choices("thecaporé日", k=k)) for k in (99, 100, 101, 1500)]
+    return ["", " ", "\n", *long_words, *["".join(rng.choices(parts, k=rng.randint(1, 50))) for _ in range(1500)]]
 
 
 @pytest.mark.parametrize("content", [plain_model(), mapped_model()], ids=["plain", "with character map"])
