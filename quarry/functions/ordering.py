@@ -39,3 +39,22 @@ def global_rank(df: DataFrame, order: list, name: str = "rank", partitions: int
         (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_pos")).cast("long").alias(name),
         *[c for c in df.columns],
     )
+
+
+#: Rows of one group in running_totals.
+TOTALS_GROUP = 100_000
+
+
+def running_totals(df: DataFrame, rank: str, columns: list[str]) -> DataFrame:
+    """``df`` with each of ``columns`` replaced by its sum up to the row, in the order of ``rank`` (1, 2, ...).
+
+    Rows are summed in groups of consecutive ranks; only the groups' own
+    totals go through one task.
+    """
+    df = cut_lineage(df.withColumn("_group", F.floor((F.col(rank) - 1) / TOTALS_GROUP)))
+    totals = df.groupBy("_group").agg(*[F.sum(c).alias(f"_{c}") for c in columns])
+    before = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = totals.select("_group", *[F.coalesce(F.sum(f"_{c}").over(before), F.lit(0)).alias(f"_{c}") for c in columns])
+    within = Window.partitionBy("_group").orderBy(rank)
+    summed = df.join(earlier, "_group").withColumns({c: F.sum(c).over(within) + F.col(f"_{c}") for c in columns})
+    return summed.drop("_group", *[f"_{c}" for c in columns])

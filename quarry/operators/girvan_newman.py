@@ -1,220 +1,230 @@
-"""Girvan-Newman community search: cut the top-betweenness edge, rescore, keep the best partition.
-
-Each cut changes shortest paths only inside the component that held the
-cut edge, so only that component is rescored. Scoring is Brandes'
-algorithm spread over (component, root bucket) groups with
-``cogroup().applyInPandas``: a group receives its component's edges and a
-bucket of roots, and returns partial edge credits plus, for every root, the
-least vertex it reaches (the root's new component label). The groups run
-on the executors; the driver only holds the loop's scalars (the cut edge
-and the modularity score).
-
-A group holds one component's edge list, so this path is used only when
-the largest component has at most ``task_edge_limit`` edges (a checked
-bound); larger components are scored with the distributed join form in
-``quarry.operators.graph``.
+"""Girvan-Newman communities: cut the edge of highest betweenness, again and again, and keep the best partition.
+
+A cut changes shortest paths only inside the connected piece that held the
+edge, so all pieces of the graph are worked on at once, each as a group of its
+own. A task stops after TASK_VISITS edge visits and hands its open pieces to
+the next round, so no task holds a long search. A piece that needs more visits
+for a single scoring is scored in batches of roots on many tasks, then cut. The
+rounds are written to the shared work folder, from which a lost task is
+repeated.
+
+The next cut of the whole graph is always the best one on offer in any piece.
+Every cut carries a text by which sorting puts all cuts in that order: the keys
+of the cuts before it in its own pieces, without those that a later, greater
+key made irrelevant.
 """
 
 from __future__ import annotations
 
-import sys
-from collections import defaultdict, deque
+from collections.abc import Iterable
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from quarry.functions.ordering import global_rank, running_totals
 from quarry.operators import graph as G
-from quarry.functions.ordering import global_rank
-from quarry.session import cut_lineage
-
-# The grouped function ships by value, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-SCORES = T.StructType(
-    [
-        T.StructField("src", T.StringType()),
-        T.StructField("dst", T.StringType()),
-        T.StructField("credit", T.DoubleType()),
-        T.StructField("root", T.StringType()),
-        T.StructField("label", T.StringType()),
-    ]
-)
+from quarry.session import cut_lineage, work_dir
 
+#: Edge visits of one task in one round: some ten seconds.
+TASK_VISITS = 1 << 28
+#: Edge visits whose numbers are held in memory at once.
+BLOCK_VISITS = 1 << 20
 
-def local_credits(adj: dict, roots) -> tuple[dict, list]:
-    """Brandes' accumulation from ``roots`` over ``adj``: edge credits and each root's least reachable vertex."""
-    credit: dict[tuple[str, str], float] = defaultdict(float)
-    label_rows = []
-    for root in roots:
-        level = {root: 0}
-        sigma = {root: 1.0}
-        parents: dict[str, list[str]] = defaultdict(list)
-        order = []
-        queue = deque([root])
-        while queue:
-            v = queue.popleft()
-            order.append(v)
-            for w in adj.get(v, ()):
-                if w not in level:
-                    level[w] = level[v] + 1
-                    sigma[w] = 0.0
-                    queue.append(w)
-                if level[w] == level[v] + 1:
-                    sigma[w] += sigma[v]
-                    parents[w].append(v)
-        held = {v: 1.0 for v in order}
-        for w in reversed(order):
-            for p in parents[w]:
-                share = held[w] * sigma[p] / sigma[w]
-                credit[(p, w) if p < w else (w, p)] += share
-                held[p] += share
-        label_rows.append((root, min(order)))
-    return credit, label_rows
-
-
-def brandes_group(edges: pd.DataFrame, roots: pd.DataFrame) -> pd.DataFrame:
-    """Partial edge credits from the given roots, and each root's least reachable vertex."""
-    adj: dict[str, list[str]] = defaultdict(list)
-    pairs = zip(edges["src"], edges["dst"]) if len(edges) else ()
-    for s, d in pairs:
-        adj[s].append(d)
-        adj[d].append(s)
-    credit, label_rows = local_credits(adj, roots["id"])
-    rows = [(s, d, c, None, None) for (s, d), c in credit.items()]
-    rows += [(None, None, None, r, lab) for r, lab in label_rows]
-    return pd.DataFrame(rows, columns=SCORES.fieldNames())
-
-
-CUTS = T.StructType(
-    [
-        T.StructField("step", T.LongType()),
-        T.StructField("src", T.StringType()),
-        T.StructField("dst", T.StringType()),
-        T.StructField("betweenness", T.DoubleType()),
-        T.StructField("delta", T.LongType()),
-        T.StructField("pm_neg", T.DoubleType()),
-        T.StructField("pm_src", T.StringType()),
-        T.StructField("pm_dst", T.StringType()),
-    ]
+#: Edges of open pieces, with ``betweenness`` null, and cuts, with ``live`` null.
+ROUND = (
+    "piece string, src string, dst string, src_degree long, dst_degree long, live boolean, first boolean, visits long,"
+    " place string, betweenness double, splits int, residual long, standard long"
 )
 
 
-def component_cut_sequence(edges: pd.DataFrame, m: int) -> pd.DataFrame:
-    """The Girvan-Newman cut sequence of one connected component, as far as it can matter.
-
-    Repeatedly cuts the edge of highest betweenness (rounded to 9 places,
-    ties by ``src`` then ``dst``) and rescores only the piece that held it.
-    Each row carries the cut's change of the residual modularity in integer
-    units, ``delta = change of sum over pieces of 4 m L - K^2 + S``, and the
-    running maximum of the sort key ``(-score, src, dst)`` that places the
-    cut in the merged order of all components. The sequence stops after its
-    first cut from step 2 on that does not raise the score: the global search
-    stops there or earlier.
+def edge_credits(a: np.ndarray, b: np.ndarray, roots: Iterable[int] | None = None) -> np.ndarray:
+    """Share of the shortest paths from ``roots`` (default: all vertices) that runs over each edge a-b."""
+    n, m = int(max(a.max(), b.max())) + 1, len(a)
+    roots = np.arange(n) if roots is None else np.asarray(roots, np.int64)
+    by_start = np.argsort(np.concatenate([a, b]), kind="stable")
+    to, edge = np.concatenate([b, a])[by_start], by_start % m
+    degree = np.bincount(np.concatenate([a, b]), minlength=n)
+    begin = np.cumsum(degree) - degree
+    credit = np.zeros(m)
+    together = max(1, BLOCK_VISITS // (2 * m))
+    for some in (roots[k : k + together] for k in range(0, len(roots), together)):
+        # Places in these arrays stand for a root and a vertex that it reaches.
+        seen, paths = np.zeros(len(some) * n, bool), np.zeros(len(some) * n)
+        front = np.arange(len(some)) * n + some
+        seen[front], paths[front] = True, 1
+        steps = []
+        while len(front):
+            vertex = front % n
+            times = degree[vertex]
+            parent = np.repeat(front, times)
+            at = np.arange(len(parent)) + np.repeat(begin[vertex] - np.cumsum(times) + times, times)
+            child = parent - parent % n + to[at]
+            new = ~seen[child]
+            parent, child, over = parent[new], child[new], edge[at][new]
+            np.add.at(paths, child, paths[parent])
+            seen[child] = True
+            steps.append((parent, child, over))
+            front = np.unique(child)
+        held = np.ones(len(some) * n)
+        for parent, child, over in reversed(steps):
+            share = held[child] * paths[parent] / paths[child]
+            np.add.at(held, parent, share)
+            credit += np.bincount(over, share, m)
+    return credit
+
+
+def _numbered(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Vertex names in binary order, and the number of each edge's ends among them."""
+    names, ends = np.unique(group[["src", "dst"]].to_numpy(str).T.ravel(), return_inverse=True)
+    return names, ends[: len(group)], ends[len(group) :]
+
+
+def _reached(a: np.ndarray, b: np.ndarray, start: int, n: int) -> np.ndarray:
+    inside = np.zeros(n, bool)
+    inside[start] = True
+    while True:
+        crossing = inside[a] != inside[b]
+        if not crossing.any():
+            return inside
+        inside[a[crossing]] = inside[b[crossing]] = True
+
+
+def _continue_cuts(group: pd.DataFrame, m: int, task_visits: int, stop_early: bool) -> pd.DataFrame:
+    """Cuts a piece's edges until the task's visits are spent; returns the cuts and the pieces left open."""
+    names, a, b = _numbered(group)
+    full = np.zeros(len(names), np.int64)
+    full[a], full[b] = group["src_degree"], group["dst_degree"]
+    live = group["live"].to_numpy(bool)
+    scores = group["score"].to_numpy(float) if group["score"].notna().any() else None
+    words = group["place"].iloc[0].split("\0")
+    place = [f"{a}\0{b}\0" for a, b in zip(words[:-1:2], words[1::2], strict=True)]
+
+    def terms(members: np.ndarray, inner: np.ndarray) -> tuple[int, int]:
+        """4m(inner edges) - K*K + S of the degrees left, and 4m(inner edges) - D*D of the first degrees."""
+        own = inner[live[inner]]
+        left = np.bincount(a[own], minlength=len(names)) + np.bincount(b[own], minlength=len(names))
+        edges = 4 * m * len(inner)
+        return edges - int(left.sum()) ** 2 + int((left * left).sum()), edges - int(full[members].sum()) ** 2
+
+    open_pieces = [(np.arange(len(group)), place, bool(group["first"].iloc[0]))]
+    rows, spent = [], 0
+    while open_pieces:
+        inner, place, first = open_pieces.pop()
+        own = inner[live[inner]]
+        if not len(own):
+            continue
+        if scores is None:
+            local, ends = np.unique(np.concatenate([a[own], b[own]]), return_inverse=True)
+            visits = 2 * len(own) * len(local)
+            if spent + visits > task_visits:
+                piece = names[local[0]]
+                columns = [group[c].to_numpy()[inner] for c in ("src", "dst", "src_degree", "dst_degree")]
+                rows += [(piece, *edge, alive, first, visits, "".join(place), None, None, None, None) for *edge, alive in zip(*columns, live[inner].tolist(), strict=True)]
+                continue
+            spent += visits
+            own_scores = edge_credits(ends[: len(own)], ends[len(own) :]) / 2
+        else:
+            own_scores, scores = scores[own], None
+        rounded = np.rint(own_scores * 1e9).astype(np.int64)
+        best = np.lexsort((b[own], a[own], -rounded))[0]
+        cut = own[best]
+        members = np.zeros(len(names), bool)
+        members[a[own]] = members[b[own]] = True
+        before = terms(members, inner)
+        live[cut] = False
+        rest = np.delete(own, best)
+        side = _reached(a[rest], b[rest], a[cut], len(names))
+        parts = [(members, inner)]
+        if not side[b[cut]]:
+            parts = [(part, inner[part[a[inner]] & part[b[inner]]]) for part in (members & side, members & ~side)]
+        residual, standard = (sum(x) - y for x, y in zip(zip(*[terms(*p) for p in parts], strict=True), before, strict=True))
+        # Higher scores come first, then lesser names; a null character ends a name.
+        key = f"{2**63 - int(rounded[best]):019d}{names[a[cut]]}\0{names[b[cut]]}\0"
+        while place and place[-1] < key:
+            place = place[:-1]
+        place = [*place, key]
+        rows.append((None, names[a[cut]], names[b[cut]], None, None, None, None, None, "".join(place), own_scores[best], len(parts) - 1, residual, standard))
+        if not stop_early or first or residual > 0:
+            open_pieces += [(inner_part, place, False) for _, inner_part in parts]
+    return pd.DataFrame(rows, columns=[c.split()[0] for c in ROUND.split(",")], dtype=object)
+
+
+def _batch_credits(group: pd.DataFrame) -> pd.DataFrame:
+    """Edge credits of one batch of a piece's roots."""
+    names, a, b = _numbered(group)
+    roots = np.arange(len(names))[group["batch"].iloc[0] :: group["batches"].iloc[0]]
+    return pd.DataFrame({"src": group["src"], "dst": group["dst"], "credit": edge_credits(a, b, roots)})
+
+
+def cut_sequence(edges: DataFrame, stop_early: bool = False, task_visits: int = TASK_VISITS) -> DataFrame:
+    """Every cut of the graph, in order: ``cut`` (from 1), ``src, dst, betweenness`` (just before it),
+    ``splits`` (1 if it parts a community), ``residual`` and ``standard``.
+
+    The last two are the cut's change of the residual modularity in units of
+    1 / (8 m m), and of the standard one in units of 1 / (4 m m), for m edges.
+    With ``stop_early`` no cuts follow, in its pieces, on one that doesn't raise
+    the residual modularity, unless it is its component's first.
     """
-    adj: dict[str, set] = defaultdict(set)
-    for s_, d_ in zip(edges["src"], edges["dst"]):
-        adj[s_].add(d_)
-        adj[d_].add(s_)
-    original = {v: set(ns) for v, ns in adj.items()}
-
-    def term(piece: set) -> int:
-        inner = sum(len(original[v] & piece) for v in piece) // 2
-        k = sum(len(adj[v]) for v in piece)
-        sq = sum(len(adj[v]) ** 2 for v in piece)
-        return 4 * m * inner - k * k + sq
-
-    def score(piece: set) -> dict:
-        credit, _ = local_credits(adj, piece)
-        return {e: c / 2.0 for e, c in credit.items()}
-
-    piece_of = {v: 0 for v in adj}
-    pieces = {0: set(adj)}
-    bet = score(pieces[0])
-    rows = []
-    step, prefix, next_id = 0, None, 1
-    while bet:
-        src, dst = min(bet, key=lambda e: (-round(bet[e], 9), e[0], e[1]))
-        b = round(bet.pop((src, dst)), 9)
-        step += 1
-        pid = piece_of[src]
-        piece = pieces.pop(pid)
-        before = term(piece)
-        adj[src].discard(dst)
-        adj[dst].discard(src)
-        reach, queue = {src}, deque([src])
-        while queue:
-            v = queue.popleft()
-            for w in adj[v]:
-                if w not in reach:
-                    reach.add(w)
-                    queue.append(w)
-        parts = [piece] if dst in reach else [reach, piece - reach]
-        delta = sum(term(p) for p in parts) - before
-        key = (-b, src, dst)
-        prefix = key if prefix is None or key > prefix else prefix
-        rows.append((step, src, dst, b, delta, prefix[0], prefix[1], prefix[2]))
-        for p in parts:
-            pieces[next_id] = p
-            for v in p:
-                piece_of[v] = next_id
-            next_id += 1
-            bet.update(score(p))
-        if delta <= 0 and step >= 2:
+    spark = edges.sparkSession
+    edges = cut_lineage(edges.select("src", "dst"))
+    m = edges.count()
+    degree = G.degrees(edges)
+    state = (
+        edges.join(G.connected_components(edges).select(F.col("id").alias("src"), F.col("community").alias("piece")), "src")
+        .join(degree.select(F.col("id").alias("src"), F.col("degree").alias("src_degree")), "src")
+        .join(degree.select(F.col("id").alias("dst"), F.col("degree").alias("dst_degree")), "dst")
+        .select("*", F.lit(True).alias("live"), F.lit(True).alias("first"), F.lit(0).cast("long").alias("visits"), F.lit("").alias("place"))
+    )
+    folder = work_dir(spark, "edge-cuts")
+    run = lambda group: _continue_cuts(group, m, task_visits, stop_early)
+    rounds = 0
+    while True:
+        large = state.where((F.col("visits") > task_visits) & F.col("live"))
+        batches = F.ceil(F.col("visits") / task_visits).cast("int")
+        dealt = large.select("piece", "src", "dst", batches.alias("batches"), F.explode(F.sequence(F.lit(0), batches - 1)).alias("batch"))
+        credits = dealt.groupBy("piece", "batch").applyInPandas(_batch_credits, "src string, dst string, credit double")
+        scores = credits.groupBy("src", "dst").agg((F.sum("credit") / 2).alias("score"))
+        state = state.join(scores, ["src", "dst"], "left") if rounds else state.withColumn("score", F.lit(None).cast("double"))
+        path = f"{folder}/round={rounds}"
+        state.groupBy("piece").applyInPandas(run, ROUND).write.parquet(path)
+        state = spark.read.schema(ROUND).parquet(path).where("betweenness is null")
+        rounds += 1
+        if state.isEmpty():
             break
-    return pd.DataFrame(rows, columns=CUTS.fieldNames())
+    cuts = spark.read.schema(ROUND).parquet(*[f"{folder}/round={k}" for k in range(rounds)]).where("betweenness is not null")
+    return global_rank(cuts.select("place", "src", "dst", "betweenness", "splits", "residual", "standard"), ["place"], "cut").drop("place")
 
 
-def score_components(edges: DataFrame, labels: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame]:
-    """``(scores, labels)`` for the components in ``labels``.
+def scored_cuts(edges: DataFrame, stop_early: bool = False, task_visits: int = TASK_VISITS) -> DataFrame:
+    """``cut, src, dst, betweenness, n_communities, q_residual, q_standard``: each cut with the partition after it.
 
-    ``edges`` are the current edges of those components and ``labels`` maps
-    each of their vertices (isolated ones included) to its component.
-    Returns ``src, dst, betweenness, community`` and ``id, community`` where
-    the community is the least reachable vertex.
+    The partition is the connected components, lone vertices included. Both
+    modularities count the uncut graph's edges inside a community; the residual
+    one sets them against the degrees left after the cuts, the standard one
+    against those of the uncut graph.
     """
-    with_comp = edges.join(labels.select(F.col("id").alias("src"), "community"), "src")
-    spread = with_comp.select(
-        "src", "dst", "community", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("bucket")
-    )
-    roots = labels.select(
-        "id", F.col("community").alias("root_comp"), F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int").alias("root_bucket")
-    )
-
-    def run(e: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
-        if r.empty:
-            return pd.DataFrame([], columns=SCORES.fieldNames())
-        return brandes_group(e, r)
-
-    out = spread.groupBy("community", "bucket").cogroup(roots.groupBy("root_comp", "root_bucket")).applyInPandas(run, SCORES)
-    out = cut_lineage(out)
-    new_labels = out.where(F.col("root").isNotNull()).select(F.col("root").alias("id"), F.col("label").alias("community"))
-    sums = (
-        out.where(F.col("src").isNotNull())
-        .groupBy("src", "dst")
-        .agg((F.sum("credit") / 2.0).alias("betweenness"))
+    edges = cut_lineage(edges.select("src", "dst"))
+    m = edges.count()
+    labels = cut_lineage(G.connected_components(edges))
+    start = G.modularity(edges, edges, labels, m).first()
+    n = labels.select("community").distinct().count()
+    totals = running_totals(cut_sequence(edges, stop_early, task_visits), "cut", ["splits", "residual", "standard"])
+    unit = float(max(m, 1)) ** 2
+    return totals.select(
+        "cut", "src", "dst", "betweenness",
+        (F.col("splits") + n).alias("n_communities"),
+        (F.col("residual") / (8 * unit) + F.lit(start["q_residual"])).alias("q_residual"),
+        (F.col("standard") / (4 * unit) + F.lit(start["q_standard"])).alias("q_standard"),
     )
-    # Every current edge keeps a row, with its component's new label.
-    scores = (
-        edges.select("src", "dst")
-        .join(sums, ["src", "dst"], "left")
-        .join(new_labels.select(F.col("id").alias("src"), F.col("community").alias("c0")), "src")
-        .select("src", "dst", F.coalesce("betweenness", F.lit(0.0)).alias("betweenness"), F.col("c0").alias("community"))
-    )
-    return scores, new_labels
 
 
-def score_components_joined(edges: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The same as :func:`score_components` with the distributed join-form search."""
-    paths = G.bfs(edges, labels.select("id"))
-    new_labels = paths.groupBy(F.col("root").alias("id")).agg(F.min("id").alias("community"))
-    scores = G.edge_betweenness_from_paths(edges, paths).join(
-        new_labels.select(F.col("id").alias("src"), "community"), "src"
-    )
-    return scores, new_labels
+def components_after(edges: DataFrame, cuts: DataFrame, last: int) -> DataFrame:
+    """``id, community`` of the graph without its first ``last`` cuts."""
+    gone = cuts.where(F.col("cut") <= last).select("src", "dst")
+    return G.connected_components(edges.join(gone, ["src", "dst"], "left_anti"), G.vertices(edges))
 
 
 @dataclass
@@ -225,118 +235,30 @@ class SearchResult:
     stopped_by_limit: bool
 
 
-def girvan_newman(
-    edges: DataFrame,
-    max_cuts: int | None = None,
-    task_edge_limit: int = 2_000_000,
-) -> SearchResult:
-    """Cut the top edge, score the partition, repeat; return the best-scoring partition.
-
-    Betweenness changes only inside the piece that held the cut edge, so each
-    connected component's cut sequence is independent of the others. When
-    the largest component has at most ``task_edge_limit`` edges (a checked
-    bound), every component's sequence is computed inside one task of a
-    grouped ``applyInPandas``. The sequences are then merged into the global
-    order, in which the next cut is always the top edge of the whole graph:
-    sorting all cuts by the running maximum of their key ``(-score, src,
-    dst)`` within their component, then by step, gives exactly that order.
-    The search stops at the first cut after the first whose modularity
-    change is not positive; the best partition is the connected components
-    of the graph without the cuts before it. Larger components fall back to
-    :func:`girvan_newman_iterative`.
-    """
-    original = cut_lineage(edges.select("src", "dst"))
-    m = original.count()
-    verts = G.vertices(original)
-    if m == 0:
-        return SearchResult(verts.select("id", F.col("id").alias("community")), None, 0, False)
-    labels = cut_lineage(G.connected_components(original))
-    with_comp = original.join(labels.select(F.col("id").alias("src"), "community"), "src")
-    largest = with_comp.groupBy("community").count().agg(F.max("count")).first()[0]
-    if largest > task_edge_limit:
-        return girvan_newman_iterative(original, max_cuts)
-
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        return component_cut_sequence(group, m)
-
-    seq = cut_lineage(with_comp.groupBy("community").applyInPandas(run, CUTS))
-    ranked = cut_lineage(global_rank(seq, ["pm_neg", "pm_src", "pm_dst", "step"]))
-    stats = ranked.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(F.when((F.col("rank") >= 2) & (F.col("delta") <= 0), F.col("rank"))).alias("stop"),
-    ).first()
-    total, stop = int(stats["n"]), stats["stop"]
-    best = total if stop is None else int(stop) - 1
-    limited = False
-    if max_cuts is not None and best > max_cuts:
-        best, limited = max_cuts, True
-    q0 = G.modularity(original, original, labels, m).first()["q_residual"]
-    if best == 0:
-        return SearchResult(labels, None, 0, limited)
-    gain = ranked.where(F.col("rank") <= best).agg(F.sum("delta")).first()[0]
-    best_q = q0 + float(gain) / (8.0 * m * m)
-    cuts = ranked.where(F.col("rank") <= best).select("src", "dst")
-    remaining = original.join(cuts, ["src", "dst"], "left_anti")
-    best_labels = cut_lineage(G.connected_components(remaining, verts))
-    made = best if stop is None or limited else best + 1
-    return SearchResult(best_labels, best_q, made, limited)
-
-
-def girvan_newman_iterative(
-    edges: DataFrame,
-    max_cuts: int | None = None,
-    task_edge_limit: int = 2_000_000,
-    buckets: int = 8,
-) -> SearchResult:
-    """Cut the top edge, score the partition, repeat; return the best-scoring partition.
-
-    One Spark round per cut; used for components too large for one task.
-
-    Partitions are the connected components of the current graph (vertices
-    isolated by cuts included) and are scored with the residual modularity
-    against the original graph. The first cut's partition is the first best;
-    the search stops at the first later score not above the best, when no
-    edge remains, or after ``max_cuts`` cuts (``stopped_by_limit``).
+def girvan_newman(edges: DataFrame, max_cuts: int | None = None, task_visits: int = TASK_VISITS) -> SearchResult:
+    """The partition before the first cut, from the second on, that doesn't raise the residual modularity.
+
+    With ``max_cuts`` the search ends after so many cuts at the latest, which
+    ``stopped_by_limit`` reports.
     """
-    original = cut_lineage(edges.select("src", "dst"))
-    m = original.count()
-    verts = G.vertices(original)
-    if m == 0:
-        return SearchResult(verts.select("id", F.col("id").alias("community")), None, 0, False)
-    labels = cut_lineage(G.connected_components(original))
-    per_comp = original.join(labels.select(F.col("id").alias("src"), "community"), "src").groupBy("community").count()
-    largest = per_comp.agg(F.max("count")).first()[0]
-    grouped = (largest or 0) <= task_edge_limit
-
-    def rescore(cur_edges: DataFrame, cur_labels: DataFrame):
-        if grouped:
-            return score_components(cur_edges, cur_labels, buckets)
-        return score_components_joined(cur_edges, cur_labels)
-
-    scores, _ = rescore(original, labels)
-    scores = cut_lineage(scores)
-    current = original
-    best_q, best_labels, cuts, limited = None, None, 0, False
-    while True:
-        if max_cuts is not None and cuts >= max_cuts:
-            limited = True
-            break
-        top = scores.orderBy(F.bround("betweenness", 9).desc(), "src", "dst").select("src", "dst", "community").first()
-        if top is None:
-            break
-        comp = top["community"]
-        current = cut_lineage(G.cut_edge(current, top["src"], top["dst"]))
-        cuts += 1
-        in_comp = labels.where(F.col("community") == comp).select("id")
-        comp_edges = current.join(in_comp.withColumnRenamed("id", "src"), "src", "left_semi")
-        new_scores, new_labels = rescore(comp_edges, in_comp.withColumn("community", F.lit(comp)))
-        labels = cut_lineage(labels.where(F.col("community") != comp).unionByName(new_labels))
-        scores = cut_lineage(scores.where(F.col("community") != comp).unionByName(new_scores))
-        q = G.modularity(original, current, labels, m).first()["q_residual"]
-        if best_q is None or q > best_q:
-            best_q, best_labels = q, labels
-        else:
-            break
-    if best_labels is None:
-        best_labels = labels
-    return SearchResult(best_labels, best_q, cuts, limited)
+    edges = cut_lineage(edges.select("src", "dst"))
+    m = edges.count()
+    cuts = cut_lineage(cut_sequence(edges, True, task_visits))
+    found = cuts.agg(F.count("*").alias("n"), F.min(F.expr("case when cut > 1 and residual <= 0 then cut end")).alias("stop")).first()
+    best = found["n"] if found["stop"] is None else found["stop"] - 1
+    limited = max_cuts is not None and best > max_cuts
+    if limited:
+        best = max_cuts
+    made = best if found["stop"] is None or limited else best + 1
+    gain = cuts.where(F.col("cut") <= best).agg(F.sum("residual")).first()[0]
+    start = G.modularity(edges, edges, G.connected_components(edges), m).first()["q_residual"]
+    q = None if gain is None else start + gain / (8.0 * m * m)
+    return SearchResult(components_after(edges, cuts, best), q, made, limited)
+
+
+def best_standard_partition(edges: DataFrame, task_visits: int = TASK_VISITS) -> DataFrame:
+    """``id, community`` after the cut of highest standard modularity among all cuts; of equal ones the earliest."""
+    edges = cut_lineage(edges.select("src", "dst"))
+    cuts = cut_lineage(scored_cuts(edges, task_visits=task_visits))
+    best = cuts.orderBy(F.round("q_standard", 9).desc(), "cut").select("cut").first()
+    return components_after(edges, cuts, best["cut"] if best else 0)

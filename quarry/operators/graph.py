@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.ordering import global_rank
+from quarry.operators.components import component_labels
 from quarry.session import cut_lineage
 
 
@@ -98,33 +99,13 @@ def degrees(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, vertex_ids: DataFrame | None = None) -> DataFrame:
     """``id, community``: each vertex labelled by the least id it can reach.
 
-    Labels start as the vertex's own id; each round a vertex takes the least
-    label among itself and its neighbours, followed by one pointer jump (a
-    vertex also takes the label of its label), which roughly halves the
-    rounds on long paths. Stops when no label changes. ``vertex_ids`` adds
-    isolated vertices as their own components.
+    ``vertex_ids`` adds isolated vertices as their own components.
     """
     verts = vertices(edges)
     if vertex_ids is not None:
         verts = verts.unionByName(vertex_ids.select("id")).distinct()
-    labels = cut_lineage(verts.select("id", F.col("id").alias("label")))
-    adj = cut_lineage(directed(edges))
-    while True:
-        offered = adj.join(labels.withColumnRenamed("id", "nbr").withColumnRenamed("label", "offer"), "nbr").select(
-            "id", "offer"
-        )
-        best = labels.join(offered.groupBy("id").agg(F.min("offer").alias("offer")), "id", "left").select(
-            "id", F.least("label", F.coalesce("offer", "label")).alias("label")
-        )
-        jumped = best.alias("v").join(best.alias("l"), F.col("v.label") == F.col("l.id"), "left").select(
-            F.col("v.id").alias("id"), F.least(F.col("v.label"), F.coalesce(F.col("l.label"), F.col("v.label"))).alias("label")
-        )
-        nxt = cut_lineage(jumped)
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old"))
-        labels = nxt
-        if changed.isEmpty():
-            break
-    return labels.select("id", F.col("label").alias("community"))
+    labels = component_labels(edges.select("src", "dst")).withColumnRenamed("node", "id")
+    return verts.join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("community"))
 
 
 def label_propagation(edges: DataFrame, rounds: int = 5) -> DataFrame:
@@ -153,7 +134,8 @@ def community_list(labels: DataFrame) -> DataFrame:
 
 
 def modularity_terms(original: DataFrame, current: DataFrame, labels: DataFrame) -> DataFrame:
-    """``community, L, K, S``: inner edges of ``original``, sum and sum of squares of ``current`` degrees.
+    """``community, L, K, S, D``: inner edges of ``original``, sum and sum of squares of ``current`` degrees,
+    and sum of ``original`` degrees.
 
     Vertices absent from ``current`` (isolated by cuts) have degree 0.
     """
@@ -163,18 +145,26 @@ def modularity_terms(original: DataFrame, current: DataFrame, labels: DataFrame)
         original.join(lab_src, "src").join(lab_dst, "dst").where(F.col("c1") == F.col("c2"))
         .groupBy(F.col("c1").alias("community")).agg(F.count(F.lit(1)).cast("double").alias("L"))
     )
-    deg = labels.join(degrees(current), "id", "left").select("community", F.coalesce("degree", F.lit(0)).cast("double").alias("k"))
-    sums = deg.groupBy("community").agg(F.sum("k").alias("K"), F.sum(F.col("k") * F.col("k")).alias("S"))
-    return sums.join(inner, "community", "left").select("community", F.coalesce("L", F.lit(0.0)).alias("L"), "K", "S")
+    first = degrees(original).withColumnRenamed("degree", "first_degree")
+    deg = labels.join(degrees(current), "id", "left").join(first, "id", "left").select(
+        "community", *[F.coalesce(c, F.lit(0)).cast("double").alias(k) for c, k in (("degree", "k"), ("first_degree", "d"))]
+    )
+    sums = deg.groupBy("community").agg(F.sum("k").alias("K"), F.sum(F.col("k") * F.col("k")).alias("S"), F.sum("d").alias("D"))
+    return sums.join(inner, "community", "left").select("community", F.coalesce("L", F.lit(0.0)).alias("L"), "K", "S", "D")
 
 
 def modularity(original: DataFrame, current: DataFrame, labels: DataFrame, m: int) -> DataFrame:
-    """One row ``q_residual, q_standard`` for a partition (see the module's README section)."""
+    """One row ``q_residual, q_standard`` for a partition of a graph of ``m`` edges, of which ``current`` are left.
+
+    Both set a community's inner edges in the original graph against those
+    expected by chance: the residual form from the degrees left, the standard
+    form from the original ones.
+    """
     terms = modularity_terms(original, current, labels)
     two_m = 2.0 * m
     return terms.agg(
         (F.sum(F.col("L") - (F.col("K") * F.col("K") - F.col("S")) / F.lit(2.0 * two_m)) / F.lit(two_m)).alias("q_residual"),
-        F.sum(F.col("L") / F.lit(float(m)) - F.pow(F.col("K") / F.lit(two_m), 2)).alias("q_standard"),
+        F.sum(F.col("L") / F.lit(float(m)) - F.pow(F.col("D") / F.lit(two_m), 2)).alias("q_standard"),
     )
 
 

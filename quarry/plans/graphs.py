@@ -149,6 +149,16 @@ def girvan_newman_community_list(
     return G.community_list(girvan_newman_search(spark, tables_dir, threshold, max_cuts).labels)
 
 
+def girvan_newman_cuts(spark: SparkSession, tables_dir: str, threshold: int = THRESHOLD) -> DataFrame:
+    """Every cut of the Girvan-Newman search until no edge is left, with both modularities of the partition after it."""
+    return gn.scored_cuts(_edges(spark, tables_dir, threshold))
+
+
+def girvan_newman_standard_communities(spark: SparkSession, tables_dir: str, threshold: int = THRESHOLD) -> DataFrame:
+    """``id, community`` of the partition with the best standard modularity over all cuts."""
+    return gn.best_standard_partition(_edges(spark, tables_dir, threshold))
+
+
 # ---------------------------------------------------------------- SQL statements
 
 MAX_SQL_LEVELS = 40

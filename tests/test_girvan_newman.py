@@ -6,7 +6,8 @@ import itertools
 import random
 from collections import deque
 
-import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators import girvan_newman as gn
 
@@ -122,18 +123,57 @@ def test_matches_brute_force_on_random_graphs(spark):
         assert abs(result.best_q - want_q) < 1e-9, seed
 
 
-def test_local_sequence_cuts_every_edge_without_a_stop():
-    # A path never loses score until it is cut apart, so its sequence runs while deltas stay positive.
-    edges = pd.DataFrame({"src": ["a", "b", "c"], "dst": ["b", "c", "d"]})
-    seq = gn.component_cut_sequence(edges, 3)
-    assert list(seq["step"]) == list(range(1, len(seq) + 1))
-    assert (seq["src"] + seq["dst"]).is_unique
+def brute_cuts(edges):
+    """All cuts until no edge is left: edge, score, number of communities and both modularities after it."""
+    adj = {}
+    for a, b in edges:
+        adj.setdefault(a, set()).add(b)
+        adj.setdefault(b, set()).add(a)
+    orig = {v: set(n) for v, n in adj.items()}
+    m = len(edges)
+    out = []
+    while scores := brute_betweenness(adj):
+        a, b = min(scores, key=lambda e: (-round(scores[e], 9), e[0], e[1]))
+        adj[a].discard(b)
+        adj[b].discard(a)
+        parts = components(adj)
+        inner = [sum(1 for v in p for w in orig[v] if w in p) / 2 for p in parts]
+        standard = sum(n / m - (sum(len(orig[v]) for v in p) / (2 * m)) ** 2 for n, p in zip(inner, parts))
+        out.append((a, b, round(scores[(a, b)], 6), len(parts), round(residual_q(orig, adj, parts, m), 9), round(standard, 9), parts))
+    return out
 
 
-def test_grouped_equals_iterative(spark):
-    edges = _random_graph(11, groups=2, size=4, p_in=0.9, p_out=0.2)
-    df = spark.createDataFrame(edges, "src string, dst string")
-    a = gn.girvan_newman(df)
-    b = gn.girvan_newman_iterative(df)
-    assert {frozenset(r["members"]) for r in _lists(a.labels)} == {frozenset(r["members"]) for r in _lists(b.labels)}
-    assert abs(a.best_q - b.best_q) < 1e-9
+@pytest.mark.parametrize("task_visits", [gn.TASK_VISITS, 150, 60])
+def test_whole_sequence_matches_brute_force(spark, task_visits):
+    """However little a task may do: single scorings in many batches, or many rounds, give the same cuts."""
+    edges = _random_graph(5, groups=2, size=4) + [("x1", "x2")]
+    want = brute_cuts(edges)
+    graph = spark.createDataFrame(edges, "src string, dst string").select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    found = gn.scored_cuts(graph, task_visits=task_visits).orderBy("cut").collect()
+    assert [r["cut"] for r in found] == list(range(1, len(edges) + 1))
+    assert [(r["src"], r["dst"], round(r["betweenness"], 6), r["n_communities"], round(r["q_residual"], 9), round(r["q_standard"], 9)) for r in found] == [w[:6] for w in want]
+
+
+def test_best_standard_partition(spark):
+    for seed in range(2):
+        edges = _random_graph(seed)
+        cuts = brute_cuts(edges)
+        best = max(cuts, key=lambda c: c[5])
+        found = gn.best_standard_partition(spark.createDataFrame(edges, "src string, dst string"))
+        assert {frozenset(r["members"]) for r in _lists(found)} == set(best[6])
+
+
+def test_cut_limit(spark):
+    edges = [("a", "b"), ("a", "c"), ("b", "c"), ("c", "d"), ("d", "e"), ("d", "f"), ("e", "f"), ("f", "g"), ("g", "h")]
+    graph = spark.createDataFrame(edges, "src string, dst string")
+    whole = gn.girvan_newman(graph)
+    assert not whole.stopped_by_limit and whole.cuts > 1
+    limited = gn.girvan_newman(graph, max_cuts=1)
+    assert limited.stopped_by_limit and limited.cuts == 1 and limited.labels.select("community").distinct().count() == 2
+
+
+def test_no_edges(spark):
+    empty = spark.createDataFrame([], "src string, dst string")
+    assert gn.scored_cuts(empty).count() == 0
+    assert gn.best_standard_partition(empty).count() == 0
+    assert gn.girvan_newman(empty).labels.count() == 0
