@@ -9,11 +9,14 @@ be checked row for row against these.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import hashing as H
 from quarry.functions.ordering import global_rank
+from quarry.session import cut_lineage
 
 BLOOM_BITS = 69997
 BLOOM_HASHES = 5
@@ -91,15 +94,17 @@ def bloom_probe(
     """``seq, key, batch, maybe_seen``: whether all k bits were set by earlier batches.
 
     The bit table has at most ``m`` rows, a bound fixed by the filter's size,
-    so it is broadcast to the arrivals.
+    so it is broadcast, and every arrival looks its k bits up in place.
     """
     if bits is None:
-        bits = bloom_build(arr, m, k, p, seed)
-    probes = arr.select("seq", "key", "batch", F.explode(key_hashes(F.col("key"), k, p, m, seed)).alias("bit"))
-    probes = probes.withColumn("bit", F.col("bit").cast("int"))
-    joined = probes.join(F.broadcast(bits), "bit", "left")
-    hit = F.col("first_batch").isNotNull() & (F.col("first_batch") < F.col("batch"))
-    return joined.groupBy("seq", "key", "batch").agg((F.count_if(hit) == k).alias("maybe_seen"))
+        bits = cut_lineage(bloom_build(arr, m, k, p, seed))
+    # As a generator's output, the hashes are computed once, however many columns use them.
+    hashes = F.transform(F.array(key_hashes(F.col("key"), k, p, m, seed)), lambda h: F.struct(*[h[i].cast("int").alias(f"bit_{i}") for i in range(k)]))
+    probed = arr.select("seq", "key", "batch", F.inline(hashes))
+    for i in range(k):
+        probed = probed.join(F.broadcast(bits.select(F.col("bit").alias(f"bit_{i}"), F.col("first_batch").alias(f"set_{i}"))), f"bit_{i}", "left")
+    hits = [F.coalesce(F.col(f"set_{i}") < F.col("batch"), F.lit(False)) for i in range(k)]
+    return probed.select("seq", "key", "batch", reduce(Column.__and__, hits).alias("maybe_seen"))
 
 
 def bloom_false_positive_report(
@@ -110,8 +115,12 @@ def bloom_false_positive_report(
     A negative is an arrival whose key does not occur in any earlier batch;
     ``fpr = fp / (fp + tn)``, null for a batch without negatives.
     """
-    probed = bloom_probe(arr, None, m, k, p, seed)
     first = arr.groupBy("key").agg(F.min("batch").alias("key_first"))
+    return false_positives(bloom_probe(arr, None, m, k, p, seed), first)
+
+
+def false_positives(probed: DataFrame, first: DataFrame) -> DataFrame:
+    """The false-positive report from probed arrivals and the first batch of their keys (``key, key_first``)."""
     marked = probed.join(first, "key")
     negative = F.col("key_first") == F.col("batch")
     per_batch = marked.groupBy("batch").agg(

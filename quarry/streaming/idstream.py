@@ -3,9 +3,15 @@
 One streaming query reads the id stream's files, drops records without a
 key and removes redelivered ``seq`` values with Spark's stateful
 ``dropDuplicates`` (its state lives in the query checkpoint). Each
-micro-batch is then handed to ``foreachBatch``, which numbers the new
-arrivals after those of earlier micro-batches and lets each summary update
-its own state tables.
+micro-batch is then handed to ``foreachBatch``.
+
+Arrivals are numbered by ``seq``, ``batch_size`` of them to a logical batch,
+whatever the micro-batches. New ones first wait in a buffer. As soon as it
+holds a whole batch, its first ``batch_size`` arrivals get their numbers, and
+each summary updates its tables with them. So records may come late as long as
+their batch is open; a new record older than a completed batch fails the
+query. At most ``batch_size - 1`` arrivals stay in the buffer. They form the
+last, partial batch when results are read, which changes no state.
 
 State is versioned by micro-batch id under one work folder: a micro-batch
 reads the versions of the last committed micro-batch and writes its own
@@ -13,13 +19,6 @@ with overwrite, and the progress row that marks it committed is written
 last. A micro-batch replayed after a failure therefore rewrites exactly
 what it wrote before, and a restart continues where the checkpoint ends:
 nothing is lost or repeated.
-
-Logical batches (``batch = (arrival - 1) div B``) do not follow micro-batch
-boundaries. Per-batch reports keep the partial figures of unfinished
-batches as pending state and append a batch's row once all of its arrivals
-have been read; the final, partial batch is added when results are read.
-Arrivals must come in ``seq`` order: a new ``seq`` below one already
-numbered fails the query.
 """
 
 from __future__ import annotations
@@ -33,10 +32,11 @@ from pyspark.sql import types as T
 
 from quarry.functions.ordering import global_rank
 from quarry.operators import sketches as sk
+from quarry.session import cut_lineage
 from quarry.sources import schemas
 
-
-# ---------------------------------------------------------------- versioned state
+WAITING = "seq long, key string"
+PROGRESS = "n_arrivals long, max_seq long"
 
 
 class StateStore:
@@ -46,271 +46,126 @@ class StateStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def path(self, name: str, epoch) -> str:
-        return f"{self.root}/{name}/epoch={epoch}"
+    def write(self, df: DataFrame, name: str, epoch: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.root}/{name}/epoch={epoch}")
 
-    def write(self, df: DataFrame, name: str, epoch) -> None:
-        df.write.mode("overwrite").parquet(self.path(name, epoch))
-
-    def read(self, name: str, epoch, schema: T.StructType) -> DataFrame:
+    def read(self, name: str, epoch: int | None, schema: str | T.StructType) -> DataFrame:
+        """One version of a table; empty before the first micro-batch."""
         if epoch is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(name, epoch))
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/epoch={epoch}")
 
-    def read_all(self, name: str, schema: T.StructType, before=None) -> DataFrame:
-        """Every version of an append-style table (optionally only epochs before ``before``)."""
-        full = T.StructType(schema.fields + [T.StructField("epoch", T.LongType())])
-        try:
-            df = self.spark.read.schema(full).parquet(f"{self.root}/{name}")
-        except AnalysisException:
+    def read_until(self, name: str, epoch: int | None, schema: str | T.StructType) -> DataFrame:
+        """All versions of a table that only grows, up to a committed micro-batch."""
+        if epoch is None:
             return self.spark.createDataFrame([], schema)
-        if before is not None:
-            df = df.where(F.col("epoch") < before)
-        return df.select(*schema.fieldNames())
+        columns = self.spark.createDataFrame([], schema).columns
+        table = self.spark.read.option("basePath", f"{self.root}/{name}").parquet(f"{self.root}/{name}")
+        return table.where(F.col("epoch") <= epoch).select(*columns)
 
-    def last_progress(self, before=None):
-        """``(epoch, n_arrivals, max_seq)`` of the last committed micro-batch, or None."""
-        full = T.StructType(PROGRESS.fields + [T.StructField("epoch", T.LongType())])
+    def last_progress(self, before: int | None = None) -> tuple[int | None, int, int | None]:
+        """Id, arrivals in completed batches and their greatest ``seq`` of the last committed micro-batch."""
         try:
-            df = self.spark.read.schema(full).parquet(f"{self.root}/progress")
-        except AnalysisException:
-            return None
+            commits = self.spark.read.schema(f"{PROGRESS}, epoch long").parquet(f"{self.root}/progress")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None, 0, None  # nothing was committed yet
         if before is not None:
-            df = df.where(F.col("epoch") < before)
-        row = df.orderBy(F.col("epoch").desc()).select("epoch", "n_arrivals", "max_seq").first()
-        return None if row is None else (row["epoch"], row["n_arrivals"], row["max_seq"])
-
-
-PROGRESS = T.StructType([T.StructField("n_arrivals", T.LongType()), T.StructField("max_seq", T.LongType())])
+            commits = commits.where(F.col("epoch") < before)
+        row = commits.orderBy(F.col("epoch").desc()).select("epoch", "n_arrivals", "max_seq").first()
+        return (None, 0, None) if row is None else tuple(row)
 
 
 @dataclass
 class Step:
-    """What one micro-batch hands to each summary."""
+    """New arrivals (``seq, arrival, batch, key``, whole batches but for the last) and the state before them."""
 
     store: StateStore
-    epoch: int
-    prev_epoch: int | None
-    n_before: int
-    n_after: int
-    arrivals: DataFrame  # seq, arrival, key of this micro-batch's new arrivals
-
-
-def with_batch(arr: DataFrame, batch_size: int) -> DataFrame:
-    return arr.select("seq", "arrival", sk.batch_of(F.col("arrival"), batch_size).alias("batch"), "key")
+    epoch: int | None
+    arrivals: DataFrame
 
 
 # ---------------------------------------------------------------- summaries
+#
+# A summary returns its tables after a step. Those named in ``replaced`` hold the
+# whole state, the others only the step's new rows.
 
 
 class ArrivalTable:
-    """Appends ``seq, arrival, batch, key`` for every new arrival."""
-
-    name = "arrivals"
+    """Every arrival with its number and batch."""
 
-    def __init__(self, batch_size: int):
-        self.batch_size = batch_size
+    schemas = {"arrivals": schemas.ARRIVALS}
+    replaced: frozenset[str] = frozenset()
 
-    def update(self, step: Step) -> None:
-        step.store.write(with_batch(step.arrivals, self.batch_size), self.name, step.epoch)
-
-    def result(self, store: StateStore) -> DataFrame:
-        return store.read_all(self.name, schemas.ARRIVALS)
-
-
-BITS = T.StructType([T.StructField("bit", T.IntegerType()), T.StructField("first_batch", T.LongType())])
-KEYS = T.StructType([T.StructField("key", T.StringType()), T.StructField("key_first", T.LongType())])
-PROBES = T.StructType(
-    [T.StructField("seq", T.LongType()), T.StructField("key", T.StringType()), T.StructField("maybe_seen", T.BooleanType())]
-)
-FP_COUNTS = T.StructType(
-    [
-        T.StructField("batch", T.LongType()),
-        T.StructField("n_negative", T.LongType()),
-        T.StructField("fp", T.LongType()),
-        T.StructField("tn", T.LongType()),
-    ]
-)
-
-
-def _with_fpr(counts: DataFrame) -> DataFrame:
-    return counts.select(
-        "batch", "n_negative", "fp", "tn",
-        F.when(F.col("n_negative") > 0, F.col("fp") / F.col("n_negative")).alias("fpr"),
-    )
+    def tables(self, step: Step) -> dict[str, DataFrame]:
+        return {"arrivals": step.arrivals}
 
 
 class BloomFilter:
-    """Bit table, per-arrival probes and per-batch false-positive counts.
+    """The bit table (at most m rows), answers for every arrival and false-positive counts per batch.
 
-    The bit table (at most m rows) is rewritten each micro-batch; probes are
-    appended. For the false-positive report the first batch of every key is
-    kept as an append-only table of keys new in each micro-batch.
+    For the false positives the first batch of every key is kept, as a table of
+    the keys new in each micro-batch.
     """
 
-    def __init__(self, batch_size: int = 100, probes: bool = True, false_positives: bool = True,
-                 m: int = sk.BLOOM_BITS, k: int = sk.BLOOM_HASHES, p: int = sk.BLOOM_PRIME, seed: int = sk.HASH_SEED):
-        self.batch_size, self.probes, self.false_positives = batch_size, probes, false_positives
-        self.m, self.k, self.p, self.seed = m, k, p, seed
-
-    def update(self, step: Step) -> None:
-        store = step.store
-        arr = with_batch(step.arrivals, self.batch_size)
-        first_here = arr.groupBy("key").agg(F.min("batch").alias("first_batch"))
-        new_bits = first_here.select(
-            F.explode(sk.key_hashes(F.col("key"), self.k, self.p, self.m, self.seed)).alias("bit"),
-            "first_batch",
-        ).select(F.col("bit").cast("int").alias("bit"), "first_batch")
-        bits = (
-            store.read("bloom_bits", step.prev_epoch, BITS)
-            .unionByName(new_bits)
-            .groupBy("bit")
-            .agg(F.min("first_batch").alias("first_batch"))
-        )
-        store.write(bits, "bloom_bits", step.epoch)
-        bits = store.read("bloom_bits", step.epoch, BITS)
-        if not (self.probes or self.false_positives):
-            return
-        probed = sk.bloom_probe(arr, bits, self.m, self.k, self.p, self.seed)
-        if self.probes:
-            store.write(probed.select("seq", "key", "maybe_seen"), "bloom_probe", step.epoch)
-        if self.false_positives:
-            self._count(step, probed, first_here)
-
-    def _count(self, step: Step, probed: DataFrame, first_here: DataFrame) -> None:
-        store = step.store
-        known = store.read_all("bloom_keys", KEYS, before=step.epoch)
-        fresh = first_here.join(known, "key", "left_anti").select("key", F.col("first_batch").alias("key_first"))
-        store.write(fresh, "bloom_keys", step.epoch)
-        firsts = known.unionByName(store.read("bloom_keys", step.epoch, KEYS))
-        marked = probed.join(firsts, "key")
-        negative = F.col("key_first") == F.col("batch")
-        here = marked.groupBy("batch").agg(
-            F.count_if(negative).alias("n_negative"),
-            F.count_if(negative & F.col("maybe_seen")).alias("fp"),
-            F.count_if(negative & ~F.col("maybe_seen")).alias("tn"),
-        )
-        merged = (
-            store.read("bloom_fp_pending", step.prev_epoch, FP_COUNTS)
-            .unionByName(here)
-            .groupBy("batch")
-            .agg(*[F.sum(c).cast("long").alias(c) for c in ("n_negative", "fp", "tn")])
-        )
-        done = F.col("batch") < F.lit(step.n_after // self.batch_size)
-        store.write(_with_fpr(merged.where(done)), "bloom_fp", step.epoch)
-        store.write(merged.where(~done), "bloom_fp_pending", step.epoch)
-
-    def bits(self, store: StateStore, last_epoch) -> DataFrame:
-        return store.read("bloom_bits", last_epoch, BITS)
-
-    def probe_rows(self, store: StateStore) -> DataFrame:
-        return store.read_all("bloom_probe", PROBES)
-
-    def report(self, store: StateStore, last_epoch) -> DataFrame:
-        fp = T.StructType(FP_COUNTS.fields + [T.StructField("fpr", T.DoubleType())])
-        return store.read_all("bloom_fp", fp).unionByName(
-            _with_fpr(store.read("bloom_fp_pending", last_epoch, FP_COUNTS))
-        )
-
-
-FM_KEYS = T.StructType(
-    [T.StructField("batch", T.LongType()), T.StructField("key", T.StringType()), T.StructField("_n", T.LongType())]
-)
-FM_ROWS = T.StructType(
-    [
-        T.StructField("batch", T.LongType()),
-        T.StructField("n_rows", T.LongType()),
-        T.StructField("n_distinct", T.LongType()),
-        T.StructField("estimate", T.LongType()),
-    ]
-)
+    schemas = {
+        "bits": "bit int, first_batch long",
+        "probes": "seq long, key string, maybe_seen boolean",
+        "keys": "key string, key_first long",
+        "false_positives": "batch long, n_negative long, fp long, tn long, fpr double",
+    }
+    replaced = frozenset(["bits"])
+
+    def __init__(self, *wanted: str):
+        self.wanted = {"bits", *wanted} | ({"keys"} if "false_positives" in wanted else set())
+
+    def tables(self, step: Step) -> dict[str, DataFrame]:
+        old = step.store.read("bits", step.epoch, self.schemas["bits"])
+        bits = cut_lineage(old.unionByName(sk.bloom_build(step.arrivals)).groupBy("bit").agg(F.min("first_batch").alias("first_batch")))
+        found = {"bits": bits}
+        if self.wanted == {"bits"}:
+            return found
+        probed = sk.bloom_probe(step.arrivals, bits)
+        found["probes"] = probed.select("seq", "key", "maybe_seen")
+        if "keys" in self.wanted:
+            first = step.arrivals.groupBy("key").agg(F.min("batch").alias("key_first"))
+            known = step.store.read_until("keys", step.epoch, self.schemas["keys"]).join(first.select("key"), "key", "left_semi")
+            firsts = cut_lineage(known.unionByName(first.join(known, "key", "left_anti")))
+            found["keys"] = firsts.join(first, ["key", "key_first"], "left_semi")
+            found["false_positives"] = sk.false_positives(probed, firsts)
+        return {name: table for name, table in found.items() if name in self.wanted}
 
 
 class FlajoletMartin:
-    """Per-batch FM estimates; keys of unfinished batches (at most B per batch) are pending state."""
-
-    def __init__(self, batch_size: int = 300, k: int = sk.FM_HASHES, p: int = sk.FM_PRIME,
-                 m: int = sk.FM_RANGE, seed: int = sk.HASH_SEED):
-        self.batch_size, self.k, self.p, self.m, self.seed = batch_size, k, p, m, seed
-
-    def update(self, step: Step) -> None:
-        store = step.store
-        arr = with_batch(step.arrivals, self.batch_size)
-        here = arr.groupBy("batch", "key").agg(F.count(F.lit(1)).alias("_n"))
-        merged = (
-            store.read("fm_pending", step.prev_epoch, FM_KEYS)
-            .unionByName(here)
-            .groupBy("batch", "key")
-            .agg(F.sum("_n").cast("long").alias("_n"))
-        )
-        done = F.col("batch") < F.lit(step.n_after // self.batch_size)
-        report = sk.fm_report_from_keys(merged.where(done), self.k, self.p, self.m, self.seed)
-        store.write(report, "fm", step.epoch)
-        store.write(merged.where(~done), "fm_pending", step.epoch)
-
-    def report(self, store: StateStore, last_epoch) -> DataFrame:
-        pending = store.read("fm_pending", last_epoch, FM_KEYS)
-        tail = sk.fm_report_from_keys(pending, self.k, self.p, self.m, self.seed)
-        return store.read_all("fm", FM_ROWS).unionByName(tail.select(*FM_ROWS.fieldNames()))
-
-
-RESERVOIR = T.StructType(
-    [
-        T.StructField("slot", T.IntegerType()),
-        T.StructField("arrival", T.LongType()),
-        T.StructField("batch", T.LongType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("key", T.StringType()),
-    ]
-)
+    """Estimated and true distinct keys of every batch."""
+
+    schemas = {"estimates": "batch long, n_rows long, n_distinct long, estimate long"}
+    replaced: frozenset[str] = frozenset()
+
+    def tables(self, step: Step) -> dict[str, DataFrame]:
+        return {"estimates": sk.fm_distinct_report(step.arrivals)}
 
 
 class Reservoir:
-    """The reservoir (at most ``size`` rows) and the snapshot of watched slots per finished batch."""
+    """The reservoir (at most ``size`` rows) and its watched slots after every batch."""
 
-    def __init__(self, batch_size: int = 100, size: int = sk.RESERVOIR_SIZE, seed: int = sk.RESERVOIR_SEED,
-                 slots: tuple[int, ...] = sk.SNAPSHOT_SLOTS):
-        self.batch_size, self.size, self.seed, self.slots = batch_size, size, seed, slots
+    replaced = frozenset(["reservoir"])
 
-    def update(self, step: Step) -> None:
-        store = step.store
-        arr = with_batch(step.arrivals, self.batch_size)
-        before = store.read("reservoir", step.prev_epoch, RESERVOIR)
-        writes = sk.reservoir_writes(arr, self.size, self.seed)
-        state = before.unionByName(writes).groupBy("slot").agg(
-            F.max_by(F.struct("arrival", "batch", "seq", "key"), F.col("arrival")).alias("w")
-        ).select("slot", "w.arrival", "w.batch", "w.seq", "w.key")
-        store.write(state, "reservoir", step.epoch)
-        # Slots are a function of the arrival number, so the reservoir rows can
+    def __init__(self, batch_size: int, size: int = sk.RESERVOIR_SIZE, seed: int = sk.RESERVOIR_SEED, slots: tuple[int, ...] = sk.SNAPSHOT_SLOTS):
+        self.batch_size, self.size, self.seed, self.slots = batch_size, size, seed, slots
+        watched = "".join(f", slot_{s} string" for s in slots)
+        self.schemas = {"reservoir": "slot int, arrival long, batch long, seq long, key string", "snapshots": f"batch long, seqnum long{watched}"}
+
+    def tables(self, step: Step) -> dict[str, DataFrame]:
+        before = step.store.read("reservoir", step.epoch, self.schemas["reservoir"])
+        writes = before.unionByName(sk.reservoir_writes(step.arrivals, self.size, self.seed))
+        latest = writes.groupBy("slot").agg(F.max_by(F.struct("arrival", "batch", "seq", "key"), "arrival").alias("w")).select("slot", "w.*")
+        # Slots are a function of the arrival number, so the reservoir's rows can
         # stand in for the arrivals that wrote them.
-        history = before.select("seq", "arrival", "batch", "key").unionByName(arr)
-        first_open = step.n_before // self.batch_size
-        last_done = step.n_after // self.batch_size
-        snaps = sk.reservoir_snapshot_report(history, self.batch_size, self.size, self.seed, self.slots)
-        finished = (F.col("batch") >= first_open) & (F.col("batch") < last_done)
-        store.write(snaps.where(finished), "snapshots", step.epoch)
-
-    def sample(self, store: StateStore, last_epoch) -> DataFrame:
-        return store.read("reservoir", last_epoch, RESERVOIR).select("slot", "seq", "key")
-
-    def snapshots(self, store: StateStore, last_epoch, n_total: int) -> DataFrame:
-        cols = [f"slot_{s}" for s in self.slots]
-        schema = T.StructType(
-            [T.StructField("batch", T.LongType()), T.StructField("seqnum", T.LongType())]
-            + [T.StructField(c, T.StringType()) for c in cols]
-        )
-        done = store.read_all("snapshots", schema)
-        if n_total % self.batch_size == 0:
-            return done
-        state = store.read("reservoir", last_epoch, RESERVOIR)
-        tail = state.agg(
-            *[F.max(F.when(F.col("slot") == s, F.col("key"))).alias(f"slot_{s}") for s in self.slots]
-        ).select(
-            F.lit(n_total // self.batch_size).cast("long").alias("batch"),
-            F.lit(n_total).cast("long").alias("seqnum"),
-            *cols,
-        )
-        return done.unionByName(tail)
+        history = before.select("seq", "arrival", "batch", "key").unionByName(step.arrivals)
+        snapshots = sk.reservoir_snapshot_report(history, self.batch_size, self.size, self.seed, self.slots)
+        return {"reservoir": latest, "snapshots": snapshots.join(step.arrivals.select("batch").distinct(), "batch", "left_semi")}
 
 
 # ---------------------------------------------------------------- the query
@@ -329,19 +184,24 @@ def read_id_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parqu
     return reader.option("pathGlobFilter", pattern).parquet(source_dir)
 
 
+def _numbered(waiting: DataFrame, n_before: int, batch_size: int) -> DataFrame:
+    """``seq, arrival, batch, key``: the waiting arrivals, numbered after ``n_before`` earlier ones."""
+    ranked = global_rank(waiting, ["seq"], name="arrival").withColumn("arrival", F.col("arrival") + n_before)
+    return ranked.select("seq", "arrival", sk.batch_of(F.col("arrival"), batch_size).alias("batch"), "key")
+
+
 def run_id_stream(
     spark: SparkSession,
     source_dir: str,
     work: str,
-    summaries: list,
+    summary: ArrivalTable | BloomFilter | FlajoletMartin | Reservoir,
+    batch_size: int,
     pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
-) -> tuple[StateStore, int | None, int]:
-    """Process everything available in the source, then stop.
+) -> dict[str, DataFrame]:
+    """Process everything available in the source, then stop; returns the summary's tables.
 
-    Returns the state store, the last committed micro-batch id and the
-    number of arrivals so far. Running again with the same ``work`` resumes
-    from the checkpoint.
+    Running again with the same ``work`` resumes from the checkpoint.
     """
     store = StateStore(spark, f"{work}/state")
     records = (
@@ -351,33 +211,19 @@ def run_id_stream(
         .dropDuplicates(["seq"])
     )
 
-    def handle(batch_df: DataFrame, epoch: int) -> None:
-        prev = store.last_progress(before=epoch)
-        prev_epoch, n_before, max_seq = prev if prev else (None, 0, None)
-        stats = batch_df.agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-        n_new = stats["n"]
-        if n_new and max_seq is not None and stats["lo"] <= max_seq:
-            raise ValueError(
-                f"seq {stats['lo']} arrived after seq {max_seq} was numbered; the id stream must arrive in seq order"
-            )
-        if n_new:
-            ranked = global_rank(batch_df, ["seq"], name="_local")
-            new = ranked.select("seq", (F.col("_local") + F.lit(n_before)).alias("arrival"), "key")
-            store.write(new, "numbered", epoch)
-            new = store.read("numbered", epoch, T.StructType(
-                [T.StructField("seq", T.LongType()), T.StructField("arrival", T.LongType()), T.StructField("key", T.StringType())]
-            ))
-            step = Step(store, epoch, prev_epoch, n_before, n_before + n_new, new)
-            for summary in summaries:
-                summary.update(step)
-            max_seq = stats["hi"]
-        else:
-            # Carry every versioned state forward unchanged.
-            empty = spark.createDataFrame([], "seq long, arrival long, key string")
-            step = Step(store, epoch, prev_epoch, n_before, n_before, empty)
-            for summary in summaries:
-                summary.update(step)
-        progress = spark.createDataFrame([(n_before + n_new, max_seq)], PROGRESS)
+    def handle(new: DataFrame, epoch: int) -> None:
+        last, n_before, max_seq = store.last_progress(before=epoch)
+        waiting = cut_lineage(store.read("waiting", last, WAITING).unionByName(new))
+        state = waiting.agg(F.count("*").alias("n"), F.min("seq").alias("low")).first()
+        if max_seq is not None and state["low"] is not None and state["low"] < max_seq:
+            raise ValueError(f"seq {state['low']} arrived after its batch was completed with seq {max_seq}")
+        n_after = n_before + state["n"] // batch_size * batch_size
+        numbered = cut_lineage(_numbered(waiting, n_before, batch_size))
+        complete = numbered.where(F.col("arrival") <= n_after)
+        for name, table in summary.tables(Step(store, last, complete)).items():
+            store.write(table, name, epoch)
+        store.write(numbered.where(F.col("arrival") > n_after).select("seq", "key"), "waiting", epoch)
+        progress = complete.agg(F.lit(n_after).cast("long").alias("n_arrivals"), F.coalesce(F.max("seq"), F.lit(max_seq)).cast("long").alias("max_seq"))
         store.write(progress, "progress", epoch)
 
     query = (
@@ -387,5 +233,7 @@ def run_id_stream(
         .start()
     )
     query.awaitTermination()
-    last = store.last_progress()
-    return store, (last[0] if last else None), (last[1] if last else 0)
+    last, n_before, _ = store.last_progress()
+    rest = cut_lineage(_numbered(store.read("waiting", last, WAITING), n_before, batch_size))
+    tail = summary.tables(Step(store, last, rest))
+    return {name: table if name in summary.replaced else store.read_until(name, last, summary.schemas[name]).unionByName(table) for name, table in tail.items()}

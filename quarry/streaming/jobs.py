@@ -16,65 +16,57 @@ from quarry.streaming import idstream as ids
 ID_STREAM_FILES = "id_stream.parquet"
 
 
-def _run(spark, tables_dir, name, summaries, work, pattern=ID_STREAM_FILES, max_files_per_trigger=None):
-    work = work or work_dir(spark, name)
-    return ids.run_id_stream(spark, tables_dir, work, summaries, pattern, max_files_per_trigger)
+def _run(spark, tables_dir, name, summary, batch_size, work, pattern, max_files_per_trigger):
+    return ids.run_id_stream(spark, tables_dir, work or work_dir(spark, name), summary, batch_size, pattern, max_files_per_trigger)
 
 
 def ingest_id_stream(spark: SparkSession, tables_dir: str, batch_size: int = 100, work: str | None = None,
                      pattern: str = ID_STREAM_FILES, max_files_per_trigger: int | None = None) -> DataFrame:
     """``seq, arrival, batch, key``: the stream deduplicated, numbered and cut into batches of ``batch_size``."""
-    table = ids.ArrivalTable(batch_size)
-    store, _, _ = _run(spark, tables_dir, "id_stream", [table], work, pattern, max_files_per_trigger)
-    return table.result(store)
+    tables = _run(spark, tables_dir, "id_stream", ids.ArrivalTable(), batch_size, work, pattern, max_files_per_trigger)
+    return tables["arrivals"]
 
 
 def stream_bloom_build(spark: SparkSession, tables_dir: str, batch_size: int = 100, work: str | None = None,
                        pattern: str = ID_STREAM_FILES, max_files_per_trigger: int | None = None) -> DataFrame:
     """``bit, first_batch``: the Bloom filter kept over the stream."""
-    bloom = ids.BloomFilter(batch_size, probes=False, false_positives=False)
-    store, last, _ = _run(spark, tables_dir, "bloom_build", [bloom], work, pattern, max_files_per_trigger)
-    return bloom.bits(store, last)
+    tables = _run(spark, tables_dir, "bloom_build", ids.BloomFilter(), batch_size, work, pattern, max_files_per_trigger)
+    return tables["bits"]
 
 
 def stream_bloom_probe(spark: SparkSession, tables_dir: str, batch_size: int = 100, work: str | None = None,
                        pattern: str = ID_STREAM_FILES, max_files_per_trigger: int | None = None) -> DataFrame:
     """``seq, key, maybe_seen`` for every arrival, against the filter of earlier batches."""
-    bloom = ids.BloomFilter(batch_size, probes=True, false_positives=False)
-    store, _, _ = _run(spark, tables_dir, "bloom_probe", [bloom], work, pattern, max_files_per_trigger)
-    return bloom.probe_rows(store)
+    tables = _run(spark, tables_dir, "bloom_probe", ids.BloomFilter("probes"), batch_size, work, pattern, max_files_per_trigger)
+    return tables["probes"]
 
 
 def stream_bloom_false_positive(spark: SparkSession, tables_dir: str, batch_size: int = 100,
                                 work: str | None = None, pattern: str = ID_STREAM_FILES,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """``batch, n_negative, fp, tn, fpr``: each batch's row appended once the batch is complete."""
-    bloom = ids.BloomFilter(batch_size, probes=False, false_positives=True)
-    store, last, _ = _run(spark, tables_dir, "bloom_fp", [bloom], work, pattern, max_files_per_trigger)
-    return bloom.report(store, last)
+    tables = _run(spark, tables_dir, "bloom_fp", ids.BloomFilter("false_positives"), batch_size, work, pattern, max_files_per_trigger)
+    return tables["false_positives"]
 
 
 def stream_fm_distinct_report(spark: SparkSession, tables_dir: str, batch_size: int = 300,
                               work: str | None = None, pattern: str = ID_STREAM_FILES,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """``batch, n_rows, n_distinct, estimate`` per logical batch of the stream."""
-    fm = ids.FlajoletMartin(batch_size)
-    store, last, _ = _run(spark, tables_dir, "fm", [fm], work, pattern, max_files_per_trigger)
-    return fm.report(store, last)
+    tables = _run(spark, tables_dir, "fm", ids.FlajoletMartin(), batch_size, work, pattern, max_files_per_trigger)
+    return tables["estimates"]
 
 
 def stream_reservoir_sample(spark: SparkSession, tables_dir: str, work: str | None = None,
                             pattern: str = ID_STREAM_FILES, max_files_per_trigger: int | None = None) -> DataFrame:
     """``slot, seq, key``: the reservoir kept over the stream."""
-    res = ids.Reservoir(100)
-    store, last, _ = _run(spark, tables_dir, "reservoir", [res], work, pattern, max_files_per_trigger)
-    return res.sample(store, last)
+    tables = _run(spark, tables_dir, "reservoir", ids.Reservoir(100), 100, work, pattern, max_files_per_trigger)
+    return tables["reservoir"].select("slot", "seq", "key")
 
 
 def stream_reservoir_snapshot(spark: SparkSession, tables_dir: str, batch_size: int = 100,
                               work: str | None = None, pattern: str = ID_STREAM_FILES,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """``batch, seqnum, slot_0 .. slot_80``: watched reservoir slots after every batch."""
-    res = ids.Reservoir(batch_size)
-    store, last, n = _run(spark, tables_dir, "snapshots", [res], work, pattern, max_files_per_trigger)
-    return res.snapshots(store, last, n)
+    tables = _run(spark, tables_dir, "snapshots", ids.Reservoir(batch_size), batch_size, work, pattern, max_files_per_trigger)
+    return tables["snapshots"]
