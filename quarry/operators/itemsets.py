@@ -126,6 +126,29 @@ def all_pairs(items: DataFrame, blocks: int = 16, group: str | None = None) -> D
     )
 
 
+#: Items of a basket that meet in one task when pairs are counted.
+BASKET_BLOCK = 2_000
+
+
+def pair_supports(items: DataFrame, group: str | None = None, block: int = BASKET_BLOCK) -> DataFrame:
+    """``items, support``: every 2-set of items that some basket holds, and the number of such baskets.
+
+    ``items`` holds each basket's items once. A basket of more than ``block``
+    items is dealt into blocks, and each pair of blocks meets on its own, so no
+    task pairs a whole large basket.
+    """
+    basket = [*([group] if group else []), "basket_id"]
+    large = items.groupBy(*basket).agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks")).where("blocks > 1")
+    blocks = F.coalesce("blocks", F.lit(1))
+    dealt = items.select(*basket, "item").join(large, basket, "left").withColumn("own", F.pmod(F.xxhash64("item"), blocks).cast("int"))
+    spread = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(*basket, "item", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    second = spread.select(*basket, "low", "high", F.col("item").alias("item_2"), F.col("own").alias("own_2"))
+    # Items of one block meet where it is paired with itself.
+    met = spread.join(second, [*basket, "low", "high"]).where("item < item_2 and (low = high or own != own_2)")
+    counted = met.groupBy(*basket[:-1], "item", "item_2").agg(F.count(F.lit(1)).alias("support"))
+    return counted.select(*basket[:-1], F.array("item", "item_2").alias("items"), "support")
+
+
 def joined_candidates(prev: DataFrame, k: int, group: str | None = None) -> DataFrame:
     """``items``: every size-k union of two (k-1)-sets of ``prev`` (no pruning).
 
@@ -173,31 +196,34 @@ def prune_candidates(candidates: DataFrame, prev: DataFrame, group: str | None =
 def count_support(items: DataFrame, candidates: DataFrame, group: str | None = None) -> DataFrame:
     """``items, support``: baskets containing every item of each candidate (0 allowed).
 
-    Containment as joins: each candidate meets the baskets holding its first
-    item (an equi-join on the item), and every further item is checked with
-    an equi-join on ``(basket_id, item)`` against the distinct basket items,
-    so the rows only shrink after the first step. Both sides are long form:
-    a large basket or a popular item is spread by the shuffle (and by AQE's
-    skew handling) rather than held in one row, and no pairs within a basket
-    are formed.
+    Containment as joins: each candidate meets the baskets holding its rarest
+    item (an equi-join on the item), and every further item, by rising
+    frequency, is checked with an equi-join on ``(basket_id, item)`` against the
+    distinct basket items, so the rows only shrink after the first step and a
+    popular item is looked up, not fanned out. Both sides are long form: a large
+    basket is spread by the shuffle (and by AQE's skew handling) rather than
+    held in one row, and no pairs within a basket are formed.
     """
     gcols = [group] if group else []
-    cand = candidates.select(*gcols, "items", F.size("items").alias("_k"))
     basket_items = items.select(*gcols, "basket_id", "item")
+    counts = basket_items.groupBy(*gcols, "item").agg(F.count(F.lit(1)).alias("_n"))
+    members = candidates.select(*gcols, "items", F.explode("items").alias("item")).join(counts, [*gcols, "item"], "left")
+    by_count = F.array_sort(F.collect_list(F.struct(F.coalesce("_n", F.lit(0)).alias("_n"), "item")))
+    cand = cut_lineage(members.groupBy(*gcols, "items").agg(by_count["item"].alias("_order"), F.count(F.lit(1)).alias("_k")))
     hits = (
-        cand.select(*gcols, "items", "_k", F.col("items")[0].alias("item"))
+        cand.select(*gcols, "items", "_order", "_k", F.col("_order")[0].alias("item"))
         .join(basket_items, gcols + ["item"])
-        .select(*gcols, "items", "_k", "basket_id")
+        .select(*gcols, "items", "_order", "_k", "basket_id")
     )
     longest = cand.agg(F.max("_k")).first()[0] or 0
     present = basket_items.withColumn("_hit", F.lit(True))
     for j in range(1, longest):
         # Candidates of size <= j are already complete (their item j is null).
-        probe = hits.withColumn("item", F.get("items", F.lit(j)))
+        probe = hits.withColumn("item", F.get("_order", F.lit(j)))
         hits = (
             probe.join(present, gcols + ["basket_id", "item"], "left")
             .where((F.col("_k") <= j) | F.col("_hit"))
-            .select(*gcols, "items", "_k", "basket_id")
+            .select(*gcols, "items", "_order", "_k", "basket_id")
         )
     contained = hits.groupBy(*gcols, "items").agg(F.count(F.lit(1)).alias("support"))
     return cand.join(contained, gcols + ["items"], "left").select(
@@ -220,25 +246,36 @@ def apriori(
 ) -> DataFrame:
     """``items, size, support``: all frequent itemsets, level by level.
 
-    Each level is generate, prune, count, filter; its frequent sets are
-    checkpointed before the next level so the plan does not grow. The loop
-    ends at the first empty level or at ``max_size``. With ``group`` the whole
-    search runs independently inside each group (SON's first pass).
+    Sets are formed where they occur: two frequent sets of one basket that
+    differ in their last item make a set of the next level, whose support is
+    the number of baskets that make it. So no level counts a set that no basket
+    holds. Every level is checkpointed so the plan does not grow. The loop ends
+    at the first empty level or at ``max_size``. With ``group`` the whole search
+    runs independently inside each group (SON's first pass).
     """
     gcols = [group] if group else []
-    level = frequent_items(items, support, group, sizes).select(
-        *gcols, F.array("item").alias("items"), "support"
-    )
-    level = cut_lineage(level)
+    level = cut_lineage(frequent_items(items, support, group, sizes).select(*gcols, F.array("item").alias("items"), "support"))
     found = [level]
-    k = 2
     # Baskets only matter through their frequent items.
     live = items.join(level.select(*gcols, F.col("items")[0].alias("item")), gcols + ["item"], "left_semi")
-    live = cut_lineage(live)
+    live = cut_lineage(live.select(*gcols, "basket_id", "item"))
+    held = None
+    k = 2
     while (max_size is None or k <= max_size) and not level.isEmpty():
-        cands = apriori_candidates(level.select(*gcols, "items"), k, group)
-        counted = count_support(live, cands, group)
-        level = cut_lineage(_keep_frequent(counted, support, group, sizes))
+        if k == 2:
+            level = cut_lineage(_keep_frequent(pair_supports(live, group), support, group, sizes))
+            pairs = level.select(*gcols, F.col("items")[0].alias("item"), F.col("items")[1].alias("last"))
+            first = live.join(pairs, gcols + ["item"])
+            held = first.join(live.withColumnRenamed("item", "last"), [*gcols, "basket_id", "last"]).select(*gcols, "basket_id", F.array("item").alias("start"), "last")
+        else:
+            other = held.withColumnRenamed("last", "next")
+            met = held.join(other, [*gcols, "basket_id", "start"]).where("last < next")
+            made = cut_lineage(met.select(*gcols, "basket_id", F.concat("start", F.array("last")).alias("start"), F.col("next").alias("last")))
+            counted = made.groupBy(*gcols, "start", "last").agg(F.count(F.lit(1)).alias("support"))
+            kept = cut_lineage(_keep_frequent(counted, support, group, sizes))
+            held = made.join(kept, [*gcols, "start", "last"], "left_semi")
+            level = kept.select(*gcols, F.concat("start", F.array("last")).alias("items"), "support")
+        held = cut_lineage(held)
         found.append(level)
         k += 1
     out = found[0]
