@@ -18,18 +18,19 @@ RS and merges close CS clusters. After the last load each CS cluster close
 enough to a DS cluster is folded into it. Points left in CS or RS get -1.
 
 Summaries are frozen within a load, so the result does not depend on the
-order of points inside a load. The per-point assignment table is written
-as a reliable checkpoint after every load, so a lost executor recomputes at
-most one load.
+order of points inside a load. Each load's assignments are written as a
+reliable checkpoint, so a lost executor recomputes at most one load.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.hashing import seeded_bucket
 from quarry.operators import clustering as C
 from quarry.session import cut_lineage, table_path, work_dir
 from quarry.sources import readers, sinks
@@ -126,44 +127,25 @@ class BfrResult:
     cs: DataFrame  # CS summaries before absorption
 
 
-def _summaries_of(points: DataFrame, assigned: DataFrame, kind: str, d: int) -> DataFrame:
-    members = points.join(assigned.where(F.col("kind") == kind).select("id", "cluster"), "id")
+def _summaries_of(members: DataFrame, d: int) -> DataFrame:
+    """Summaries of ``features`` per ``cluster``."""
     return C.cluster_summaries(members, d).select("cluster", "n", "sum", "sumsq")
 
 
-def _counts(assign: DataFrame, rnd: int) -> tuple:
-    row = assign.agg(
-        F.count_if(F.col("kind") == "DS").alias("n_ds"),
-        F.count_distinct(F.when(F.col("kind") == "CS", F.col("cluster"))).alias("n_cs_clusters"),
-        F.count_if(F.col("kind") == "CS").alias("n_cs"),
-        F.count_if(F.col("kind") == "RS").alias("n_rs"),
-    ).first()
-    return (rnd, int(row["n_ds"]), int(row["n_cs_clusters"]), int(row["n_cs"]), int(row["n_rs"]))
-
-
-def _compress_and_merge(points, assign, cs_parts, d, k, rnd, seed, alpha, scale):
-    """Re-cluster the RS, add its groups to the CS, merge close CS clusters, relabel members."""
-    retained = points.join(assign.where(F.col("kind") == "RS"), "id", "left_semi")
-    compressed = C.compress_retained(cut_lineage(retained), RS_FACTOR * k, f"c{rnd}-", seed + rnd)
-    assign = assign.where(F.col("kind") != "RS").unionByName(compressed)
-    new_cs = _summaries_of(points, compressed, "CS", d)
-    cs = C.add_summaries(cs_parts.unionByName(new_cs), d)
-    cs, mapping = C.merge_close_clusters(cs, d, alpha, scale)
-    moved = F.broadcast(mapping.where(F.col("cluster") != F.col("merged_into")))
-    assign = assign.join(moved, "cluster", "left").select(
-        "id", "kind", F.coalesce("merged_into", "cluster").alias("cluster")
-    )
-    return cut_lineage(assign), cut_lineage(cs.select("cluster", "n", "sum", "sumsq")), mapping
-
-
-def _follow(merges: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Compose the running ``cluster -> merged_into`` map with one load's merge map."""
-    later = F.broadcast(mapping.select(F.col("cluster").alias("merged_into"), F.col("merged_into").alias("later")))
-    moved = merges.join(later, "merged_into", "left").select(
-        "cluster", F.coalesce("later", "merged_into").alias("merged_into")
-    )
-    fresh = mapping.join(merges.select("cluster"), "cluster", "left_anti")
-    return cut_lineage(moved.unionByName(fresh))
+def _counts(rnd: int, ds: DataFrame, cs: DataFrame, retained: DataFrame) -> tuple[int, int, int, int, int]:
+    """A load's figures, read off the summaries."""
+    clusters = cs.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    return (rnd, ds.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0], *clusters, retained.count())
+
+
+def _follow(maps: list[DataFrame]) -> DataFrame:
+    """``cluster, merged_into``: every compression cluster with the one it ended in, after all loads' merges."""
+    found = maps[0]
+    for later in maps[1:]:
+        moved = F.broadcast(later.toDF("merged_into", "_later"))
+        known = found.join(moved, "merged_into", "left").select("cluster", F.coalesce("_later", "merged_into").alias("merged_into"))
+        found = known.unionByName(later.join(found.select("cluster"), "cluster", "left_anti"))
+    return found
 
 
 def bfr(
@@ -179,70 +161,70 @@ def bfr(
 ) -> BfrResult:
     """Run BFR over ``points`` (``id, features``) of dimension ``d``.
 
-    The first load should hold several points for each of the
-    ``outlier_factor * k`` groups of its outlier search.
+    Each load is read once. What it leaves behind are summaries, the few
+    retained points with their features, and each point's first cluster; later
+    merges of clusters are looked up at the end. The first load should hold
+    several points for each of the ``outlier_factor * k`` groups of its outlier
+    search.
     """
     spark = points.sparkSession
-    chunked = cut_lineage(points.join(C.split_chunks(points, n_loads, seed), "id"))
-    rounds = []
-    empty_summ = chunked.limit(0).select(
-        F.lit(None).cast("string").alias("cluster"),
-        F.lit(0).cast("long").alias("n"),
-        F.array().cast("array<double>").alias("sum"),
-        F.array().cast("array<double>").alias("sumsq"),
-    )
-
-    # Load 0: outliers of a fine k-means go to the RS, k-means of the rest seeds the DS.
-    load = cut_lineage(chunked.where(F.col("chunk") == 0).select("id", "features"))
-    flags = cut_lineage(C.small_cluster_outliers(load, outlier_factor * k, seed=seed))
-    inliers = load.join(flags.where(~F.col("is_outlier")), "id", "left_semi")
-    seeds = C.kmeans_assign(cut_lineage(inliers), k, seed)
-    assign = seeds.select("id", F.lit("DS").alias("kind"), F.col("cluster").cast("string").alias("cluster"))
-    assign = assign.unionByName(
-        flags.where("is_outlier").select("id", F.lit("RS").alias("kind"), F.lit(None).cast("string").alias("cluster"))
-    )
-    assign = cut_lineage(assign)
-    ds = cut_lineage(_summaries_of(load, assign, "DS", d))
-    assign, cs, merges = _compress_and_merge(load, assign, empty_summ, d, k, 0, seed, alpha, scale)
-    merges = cut_lineage(merges)
-    rounds.append(_counts(assign, 1))
-
-    for rnd in range(1, n_loads):
-        load = cut_lineage(chunked.where(F.col("chunk") == rnd).select("id", "features"))
-        to_ds = C.mahalanobis_assign(load, C.with_moments(ds), d, alpha, "DS", scale)
-        to_ds = cut_lineage(to_ds)
-        rest = load.join(to_ds.where(F.col("kind") == "RS"), "id", "left_semi")
-        if cs.limit(1).count():
-            to_cs = C.mahalanobis_assign(rest, C.with_moments(cs), d, alpha, "CS", scale)
+    folder = work_dir(spark, "loads")
+    points.select("id", "features", seeded_bucket(F.col("id"), seed, n_loads).alias("chunk")).write.partitionBy("chunk").parquet(folder)
+    # The schema is given, as a folder without points holds no files to take it from.
+    loads = spark.read.schema("id long, features array<double>, chunk int").parquet(folder)
+    placed: list[DataFrame] = []  # id, kind, cluster of the points that left the retained set
+    maps, rounds = [], []
+    cs = spark.createDataFrame([], "cluster string, n long, sum array<double>, sumsq array<double>")
+    ds = retained = None
+    for rnd in range(n_loads):
+        load = loads.where(F.col("chunk") == rnd).select("id", "features")
+        if rnd == 0:
+            # Outliers of a fine k-means are retained, k-means of the rest seeds the discard set.
+            load = cut_lineage(load)
+            flags = cut_lineage(C.small_cluster_outliers(load, outlier_factor * k, seed=seed))
+            inliers = cut_lineage(load.join(flags.where(~F.col("is_outlier")), "id", "left_semi"))
+            members = inliers.join(C.kmeans_assign(inliers, k, seed), "id").withColumn("cluster", F.col("cluster").cast("string"))
+            members = cut_lineage(members)
+            retained = load.join(flags.where("is_outlier"), "id", "left_semi")
+            ds = cut_lineage(_summaries_of(members, d))
         else:
-            to_cs = rest.select("id", F.lit("RS").alias("kind"), F.lit(None).cast("string").alias("cluster"))
-        new = to_ds.where(F.col("kind") == "DS").select("id", "kind", "cluster").unionByName(
-            to_cs.select("id", "kind", "cluster")
-        )
-        new = cut_lineage(new)
-        ds = cut_lineage(C.add_summaries(ds.unionByName(_summaries_of(load, new, "DS", d)), d).select("cluster", "n", "sum", "sumsq"))
-        cs_parts = cs.unionByName(_summaries_of(load, new, "CS", d))
-        assign = cut_lineage(assign.unionByName(new))
-        seen = chunked.where(F.col("chunk") <= rnd).select("id", "features")
-        assign, cs, mapping = _compress_and_merge(seen, assign, cs_parts, d, k, rnd, seed, alpha, scale)
-        merges = _follow(merges, mapping)
-        rounds.append(_counts(assign, rnd + 1))
-
-    cs_final = C.with_moments(cs)
-    ds_final = C.with_moments(ds)
+            close = F.col("distance") < C.threshold(d, alpha)
+            near = cut_lineage(C.nearest_cluster(load, C.with_moments(ds), scale).withColumn("close", F.coalesce(close, F.lit(False))))
+            members = near.where("close")
+            far = near.where("not close").select("id", "features")
+            near = cut_lineage(C.nearest_cluster(far, C.with_moments(cs), scale).withColumn("close", F.coalesce(close, F.lit(False))))
+            compressed = near.where("close")
+            placed.append(compressed.select("id", F.lit("CS").alias("kind"), "cluster"))
+            retained = retained.unionByName(near.where("not close").select("id", "features"))
+            ds = cut_lineage(C.add_summaries(ds.unionByName(_summaries_of(members, d)), d).select("cluster", "n", "sum", "sumsq"))
+            cs = cs.unionByName(_summaries_of(compressed, d))
+        placed.append(members.select("id", F.lit("DS").alias("kind"), "cluster"))
+        # Few points: a shuffle leaves them in few partitions, and every round of k-means starts a task for each.
+        retained = cut_lineage(retained.repartition("id"))
+        grouped = cut_lineage(retained.join(C.compress_retained(retained, RS_FACTOR * k, f"c{rnd}-", seed + rnd), "id"))
+        placed.append(grouped.where("kind = 'CS'").select("id", "kind", "cluster"))
+        retained = grouped.where("kind = 'RS'").select("id", "features")
+        parts = cs.unionByName(_summaries_of(grouped.where("kind = 'CS'"), d))
+        cs, mapping = C.merge_close_clusters(C.add_summaries(parts, d), d, alpha, scale)
+        cs = cs.select("cluster", "n", "sum", "sumsq")
+        maps.append(mapping)
+        rounds.append(_counts(rnd + 1, ds, cs, retained))
+
+    merges = cut_lineage(_follow(maps))
+    cs_final, ds_final = C.with_moments(cs), C.with_moments(ds)
     absorbed = cut_lineage(C.absorb_clusters(cs_final, ds_final, d, alpha, scale))
+    placed.append(retained.select("id", F.lit("RS").alias("kind"), F.lit(None).cast("string").alias("cluster")))
+    assign = reduce(DataFrame.unionByName, placed).join(F.broadcast(merges), "cluster", "left").select("id", "kind", F.coalesce("merged_into", "cluster").alias("cluster"))
     if absorb:
-        fold = F.broadcast(absorbed.where(F.col("merged_into").isNotNull()).select("cluster", F.col("merged_into").alias("ds")))
-        assign = assign.join(fold, "cluster", "left").select(
-            "id",
-            F.when(F.col("ds").isNotNull(), F.lit("DS")).otherwise(F.col("kind")).alias("kind"),
-            F.coalesce("ds", "cluster").alias("cluster"),
+        fold = absorbed.where(F.col("merged_into").isNotNull()).select("cluster", F.col("merged_into").alias("ds"))
+        assign = assign.join(F.broadcast(fold), (F.col("kind") == "CS") & (assign["cluster"] == fold["cluster"]), "left").select(
+            "id", F.when(F.col("ds").isNotNull(), F.lit("DS")).otherwise(F.col("kind")).alias("kind"), F.coalesce("ds", assign["cluster"]).alias("cluster")
         )
-        assign = cut_lineage(assign)
-        rounds[-1] = _counts(assign, n_loads)  # the last load's counts include the fold
-    labels = assign.select(
-        "id", F.when(F.col("kind") == "DS", F.col("cluster").cast("int")).otherwise(F.lit(-1)).alias("cluster")
-    )
+        # The last load's counts include the fold.
+        folded = cs.join(fold, "cluster").agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+        rnd, n_ds, n_clusters, n_cs, n_rs = rounds[-1]
+        rounds[-1] = (rnd, n_ds + folded[1], n_clusters - folded[0], n_cs - folded[1], n_rs)
+    labels = assign.select("id", F.when(F.col("kind") == "DS", F.col("cluster").cast("int")).otherwise(F.lit(-1)).alias("cluster"))
     rounds_df = spark.createDataFrame(rounds, "round int, n_ds long, n_cs_clusters long, n_cs long, n_rs long")
     return BfrResult(labels, assign, rounds_df, merges, absorbed, ds_final, cs_final)
 
