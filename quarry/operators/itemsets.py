@@ -303,9 +303,9 @@ def son_candidates(items: DataFrame, support: int, chunks: int = 4, seed: int =
     return local.select("items").distinct()
 
 
-def son_itemsets(items: DataFrame, support: int, chunks: int = 4, seed: int = 17) -> DataFrame:
-    """``items, size, support``: SON pass 2, the candidates counted over all baskets."""
-    cands = cut_lineage(son_candidates(items, support, chunks, seed))
+def son_itemsets(items: DataFrame, support: int, chunks: int = 4, seed: int = 17, candidates: DataFrame | None = None) -> DataFrame:
+    """``items, size, support``: SON pass 2, the candidates (by default those of pass 1) counted over all baskets."""
+    cands = cut_lineage(son_candidates(items, support, chunks, seed)) if candidates is None else candidates
     counted = count_support(items, cands)
     return counted.where(F.col("support") >= support).select(
         "items", F.size("items").alias("size"), "support"

@@ -149,6 +149,13 @@ def partition_profile(df: DataFrame, n: int) -> DataFrame:
     )
 
 
+def keyed_partition_profile(df: DataFrame, n: int, key: str) -> DataFrame:
+    """The :func:`partition_profile` that :func:`repartition_rows` by ``key`` would give, without moving the rows."""
+    sizes = df.groupBy(first_char_partition(F.col(key), n).cast("int").alias("partition")).agg(F.count(F.lit(1)).alias("n_items"))
+    all_parts = df.sparkSession.range(n).select(F.col("id").cast("int").alias("partition"))
+    return all_parts.join(F.broadcast(sizes), "partition", "left").select("partition", F.coalesce("n_items", F.lit(0)).cast("long").alias("n_items"))
+
+
 def repartition_rows(df: DataFrame, n: int, key: str | None = None) -> DataFrame:
     """Spread rows over n partitions: by the key's first character, or evenly without a key.
 

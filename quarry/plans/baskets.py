@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import itemsets as its
-from quarry.session import table_path, work_dir
+from quarry.session import cut_lineage, table_path, work_dir
 from quarry.sources import readers, sinks
 
 VISIT_SUPPORT = 10
@@ -112,10 +112,10 @@ FROM {_VISITS} GROUP BY business_id
 
 
 def cleaned_baskets(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """``basket_id, product_id`` per grocery line; with ``out_dir`` also the CSV report."""
+    """``basket_id, product_id`` per grocery line; also written as the CSV report."""
     cleaned = its.clean_transactions(grocery_lines(spark, tables_dir))
-    if out_dir:
-        sinks.write_csv(cleaned, out_dir, header=["DATE-CUSTOMER_ID", "PRODUCT_ID"], single_file=False)
+    out_dir = out_dir or work_dir(spark, "cleaned-baskets")
+    sinks.write_csv(cleaned, out_dir, header=["DATE-CUSTOMER_ID", "PRODUCT_ID"])
     return cleaned
 
 
@@ -232,18 +232,19 @@ def son_candidates(
 
 
 def _mine(items: DataFrame, support: int, out_dir: str | None, method: str) -> DataFrame:
+    """Frequent sets, ranked; also written, below SON's first-pass candidates, as a text report."""
+    items = cut_lineage(items)
+    candidates = cut_lineage(its.son_candidates(items, support, SON_CHUNKS, SON_SEED))
     if method == "fpgrowth":
         found = its.fpgrowth_itemsets(items, support)
     elif method == "son":
-        found = its.son_itemsets(items, support, SON_CHUNKS, SON_SEED)
+        found = its.son_itemsets(items, support, SON_CHUNKS, SON_SEED, candidates)
     elif method == "apriori":
         found = its.apriori(items, support)
     else:
         raise ValueError(f"unknown method {method!r}")
-    ranked = its.rank_itemsets(found)
-    if out_dir:
-        candidates = its.son_candidates(items, support, SON_CHUNKS, SON_SEED)
-        sinks.write_itemsets_report(candidates, ranked, out_dir)
+    ranked = cut_lineage(its.rank_itemsets(found))
+    sinks.write_itemsets_report(candidates, ranked, out_dir or work_dir(items.sparkSession, "itemsets"))
     return ranked
 
 

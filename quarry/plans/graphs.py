@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from quarry.operators import girvan_newman as gn
 from quarry.operators import graph as G
 from quarry.plans.baskets import visit_pairs
-from quarry.session import cut_lineage
-from quarry.sources import sinks
+from quarry.session import cut_lineage, work_dir
+from quarry.sources import readers, sinks
 
 THRESHOLD = 6
 LABEL_ROUNDS = 5
@@ -68,13 +68,24 @@ def edge_credits(spark: SparkSession, tables_dir: str, threshold: int = THRESHOL
 def edge_betweenness(
     spark: SparkSession, tables_dir: str, threshold: int = THRESHOLD, out_dir: str | None = None
 ) -> DataFrame:
-    """``rank, src, dst, betweenness``, highest first; with ``out_dir`` also the text report."""
+    """``rank, src, dst, betweenness``, highest first; also written as the text report."""
     ranked = G.rank_edges(G.edge_betweenness(_edges(spark, tables_dir, threshold)))
-    if out_dir:
-        sinks.write_betweenness_report(ranked, out_dir)
+    ranked = cut_lineage(ranked)
+    out_dir = out_dir or work_dir(spark, "edge-betweenness")
+    sinks.write_betweenness_report(ranked, out_dir)
     return ranked
 
 
+def edge_betweenness_report(
+    spark: SparkSession, tables_dir: str, threshold: int = THRESHOLD, out_dir: str | None = None
+) -> DataFrame:
+    """``line, text, src, dst, betweenness``: the lines of the written report and what they show."""
+    out_dir = out_dir or work_dir(spark, "edge-betweenness")
+    edge_betweenness(spark, tables_dir, threshold, out_dir)
+    part = lambda k: F.regexp_extract("text", r"^\('(.*)', '(.*)'\),(.*)$", k)
+    return readers.report_lines(spark, out_dir).select("*", part(1).alias("src"), part(2).alias("dst"), part(3).cast("double").alias("betweenness"))
+
+
 def cut_top_edge(spark: SparkSession, tables_dir: str, threshold: int = THRESHOLD) -> DataFrame:
     """The overlap graph's edges without its single highest-betweenness edge."""
     edges = _edges(spark, tables_dir, threshold)
@@ -98,10 +109,11 @@ def component_modularity(spark: SparkSession, tables_dir: str, threshold: int =
 def label_propagation_communities(
     spark: SparkSession, tables_dir: str, threshold: int = THRESHOLD, out_dir: str | None = None
 ) -> DataFrame:
-    """``id, community`` after five synchronous rounds; with ``out_dir`` also the text report."""
+    """``id, community`` after five synchronous rounds; also written as the text report."""
     labels = G.label_propagation(_edges(spark, tables_dir, threshold), LABEL_ROUNDS)
-    if out_dir:
-        sinks.write_communities_report(G.community_list(labels), out_dir)
+    labels = cut_lineage(labels)
+    out_dir = out_dir or work_dir(spark, "label-propagation-communities")
+    sinks.write_communities_report(G.community_list(labels), out_dir)
     return labels
 
 
@@ -127,18 +139,18 @@ def girvan_newman_communities(
 ) -> DataFrame:
     """``id, community`` of the best-modularity Girvan-Newman partition.
 
-    With ``out_dir`` also writes the community text report and a one-line
+    Also writes the community text report and a one-line
     JSON note of cuts made, best score and whether the cut limit ended the
     search.
     """
     result = girvan_newman_search(spark, tables_dir, threshold, max_cuts)
-    if out_dir:
-        sinks.write_communities_report(G.community_list(result.labels), f"{out_dir}/communities")
-        note = spark.createDataFrame(
-            [(result.cuts, result.best_q, result.stopped_by_limit)],
-            "cuts int, best_modularity double, stopped_by_cut_limit boolean",
-        )
-        sinks.write_json_report(note, f"{out_dir}/search")
+    out_dir = out_dir or work_dir(spark, "girvan-newman-communities")
+    sinks.write_communities_report(G.community_list(result.labels), f"{out_dir}/communities")
+    note = spark.createDataFrame(
+        [(result.cuts, result.best_q, result.stopped_by_limit)],
+        "cuts int, best_modularity double, stopped_by_cut_limit boolean",
+    )
+    sinks.write_json_report(note, f"{out_dir}/search")
     return result.labels
 
 

@@ -51,17 +51,25 @@ def load_points(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
     return points, d
 
 
+def _write_points(raw: DataFrame, out: str) -> DataFrame:
+    points, quarantine, _ = C.validate_points(raw)
+    sinks.write_table(quarantine, f"{out}/quarantine")
+    sinks.write_table(points, f"{out}/points")
+    return raw.sparkSession.read.parquet(f"{out}/points")
+
+
 def ingest_points(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate the points, write the point table and a quarantine table of malformed vectors.
 
     Writes ``<out>/points`` (``id, features``) and ``<out>/quarantine``
     (``id, features, reason``); returns the written point table.
     """
-    out = out_dir or work_dir(spark, "points")
-    points, quarantine, _ = C.validate_points(readers.points_raw(spark, table_path(tables_dir, "points")))
-    sinks.write_table(quarantine, f"{out}/quarantine")
-    sinks.write_table(points, f"{out}/points")
-    return spark.read.parquet(f"{out}/points")
+    return _write_points(readers.points_raw(spark, table_path(tables_dir, "points")), out_dir or work_dir(spark, "points"))
+
+
+def load_raw_points(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The same from CSV files without a header: id, a tag that is not used, then the features of each point."""
+    return _write_points(readers.points_raw(spark, raw_dir, "csv"), out_dir or work_dir(spark, "raw-points"))
 
 
 def split_chunks(spark: SparkSession, tables_dir: str, n: int = N_LOADS, seed: int = SEED) -> DataFrame:
@@ -237,15 +245,35 @@ def bfr_run(spark: SparkSession, tables_dir: str, k: int = K, seed: int = SEED,
 def bfr_clustering(spark: SparkSession, tables_dir: str, k: int = K, seed: int = SEED, out_dir: str | None = None) -> DataFrame:
     """``id, cluster``: BFR clusters 0..k-1 of every valid point, -1 for outliers.
 
-    With ``out_dir`` also writes the labels as CSV and the per-load counts.
+    Also writes the labels as CSV and the per-load counts.
     """
     result = bfr_run(spark, tables_dir, k, seed)
-    if out_dir:
-        sinks.write_csv(result.labels, f"{out_dir}/labels", order_by=[F.col("id")])
-        sinks.write_csv(result.rounds, f"{out_dir}/rounds", order_by=[F.col("round")])
+    out_dir = out_dir or work_dir(spark, "bfr-clustering")
+    sinks.write_csv(result.labels, f"{out_dir}/labels", order_by=[F.col("id")])
+    sinks.write_csv(result.rounds, f"{out_dir}/rounds", order_by=[F.col("round")])
     return result.labels
 
 
+def write_bfr_report(result: BfrResult, path: str) -> None:
+    """The text report: the counts after each load, then ``id,label`` of every point by id."""
+    spark = result.labels.sparkSession
+    titles = spark.createDataFrame([(0, "The intermediate results:"), (2, ""), (3, "The clustering results:")], "section int, line string")
+    counts = F.concat_ws(",", "n_ds", "n_cs_clusters", "n_cs", "n_rs")
+    parts = [
+        titles.select("section", F.lit(0).cast("long").alias("at"), "line"),
+        result.rounds.select(F.lit(1), F.col("round").cast("long"), F.concat(F.lit("Round "), "round", F.lit(": "), counts)),
+        result.labels.select(F.lit(4), "id", F.concat_ws(",", "id", "cluster")),
+    ]
+    sinks.write_lines(reduce(DataFrame.union, parts), path, [F.col("section"), F.col("at")])
+
+
+def bfr_labels_report(spark: SparkSession, tables_dir: str, k: int = K, seed: int = SEED, out_dir: str | None = None) -> DataFrame:
+    """``line, text``: the lines of the written BFR report."""
+    out_dir = out_dir or work_dir(spark, "bfr-report")
+    write_bfr_report(bfr_run(spark, tables_dir, k, seed), out_dir)
+    return readers.report_lines(spark, out_dir)
+
+
 def bfr_round_counts(spark: SparkSession, tables_dir: str, k: int = K, seed: int = SEED) -> DataFrame:
     """``round, n_ds, n_cs_clusters, n_cs, n_rs`` after each load, the last one after the final fold."""
     return bfr_run(spark, tables_dir, k, seed).rounds

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import relational as rel
-from quarry.session import table_path, work_dir
+from quarry.session import cut_lineage, table_path, work_dir
 from quarry.sources import readers, sinks
 
 
@@ -87,11 +87,12 @@ def review_summary(
 ) -> DataFrame:
     """One-row summary: totals, in-year count, distinct users and businesses, top k of each.
 
-    With ``out_dir`` the row is also written as one JSON object.
+    The row is also written as one JSON object.
     """
     summary = rel.review_summary(load_reviews(spark, tables_dir), year, k)
-    if out_dir:
-        sinks.write_json_report(summary, out_dir)
+    summary = cut_lineage(summary)
+    out_dir = out_dir or work_dir(spark, "review-summary")
+    sinks.write_json_report(summary, out_dir)
     return summary
 
 
@@ -156,7 +157,7 @@ WHERE r.stars IS NOT NULL
 def city_star_averages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """``rank, city, stars``: mean review stars per city, best first.
 
-    With ``out_dir`` also writes the CSV ``city,stars`` in rank order.
+    Also writes the CSV ``city,stars`` in rank order.
     """
     ranked = rel.rank_groups_by_average(
         load_businesses(spark, tables_dir),
@@ -165,8 +166,9 @@ def city_star_averages(spark: SparkSession, tables_dir: str, out_dir: str | None
         group="city",
         value="stars",
     ).select(F.col("rank").cast("int"), "city", "stars")
-    if out_dir:
-        write_city_star_averages(ranked, out_dir)
+    ranked = cut_lineage(ranked)
+    out_dir = out_dir or work_dir(spark, "city-star-averages")
+    write_city_star_averages(ranked, out_dir)
     return ranked
 
 
@@ -179,8 +181,22 @@ FROM (SELECT b.city, avg(r.stars) AS stars
 
 
 def write_city_star_averages(ranked: DataFrame, path: str) -> None:
-    """The ``city,stars`` CSV in rank order (one row per city, so one file)."""
-    sinks.write_csv(ranked.orderBy("rank").select("city", "stars"), path)
+    """The ``city,stars`` CSV in rank order."""
+    sinks.write_csv(ranked.select("rank", "city", "stars"), path, order_by=[F.col("rank")], leave_out="rank")
+
+
+def city_star_averages_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``line, city, stars``: the records of the written ``city,stars`` report, as they read back from it."""
+    out_dir = out_dir or work_dir(spark, "city-star-averages")
+    city_star_averages(spark, tables_dir, out_dir)
+    return readers.report_records(spark, out_dir, "city string, stars double")
+
+
+def load_raw_reviews(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The typed review table from files of one JSON object per line; a malformed line or date fails the job."""
+    out = out_dir or work_dir(spark, "raw-reviews")
+    sinks.write_table(readers.reviews(spark, raw_dir, "json"), out)
+    return spark.read.parquet(out)
 
 
 def top_cities_by_stars(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -203,11 +219,22 @@ DEFAULT_PARTITIONS = 10
 
 
 def keyed_partition_sizes(
-    spark: SparkSession, tables_dir: str, n: int = DEFAULT_PARTITIONS
+    spark: SparkSession, tables_dir: str, n: int = DEFAULT_PARTITIONS, out_dir: str | None = None
 ) -> DataFrame:
-    """``partition, n_items``: reviews per partition when placed by business_id's first character."""
-    spread = rel.repartition_rows(load_reviews(spark, tables_dir).select("business_id"), n, "business_id")
-    return rel.partition_profile(spread, n)
+    """``partition, n_items``: reviews per partition when placed by business_id's first character.
+
+    The sizes follow from the keys, so no review is moved. They are also written
+    as one JSON object.
+    """
+    sizes = cut_lineage(rel.keyed_partition_profile(load_reviews(spark, tables_dir), n, "business_id"))
+    sinks.write_json_report(_layout(sizes, "customized").select("customized.*"), out_dir or work_dir(spark, "partition-sizes"))
+    return sizes
+
+
+def _layout(sizes: DataFrame, name: str) -> DataFrame:
+    """One row with a struct ``name`` of ``n_partition`` and ``n_items`` by partition."""
+    in_order = F.array_sort(F.collect_list(F.struct("partition", "n_items")))["n_items"]
+    return sizes.agg(F.struct(F.count(F.lit(1)).alias("n_partition"), in_order.alias("n_items")).alias(name))
 
 
 KEYED_PARTITION_SIZES_SQL = """
@@ -230,18 +257,8 @@ def partition_report(spark: SparkSession, tables_dir: str, n: int, out_dir: str
     With ``out_dir`` the row is written as one JSON object.
     """
 
-    def layout(sizes: DataFrame, name: str) -> DataFrame:
-        return sizes.agg(
-            F.struct(
-                F.count(F.lit(1)).alias("n_partition"),
-                F.transform(
-                    F.array_sort(F.collect_list(F.struct("partition", "n_items"))), lambda s: s["n_items"]
-                ).alias("n_items"),
-            ).alias(name)
-        )
-
-    default = layout(even_partition_sizes(spark, tables_dir, n), "default")
-    keyed = layout(keyed_partition_sizes(spark, tables_dir, n), "customized")
+    default = _layout(even_partition_sizes(spark, tables_dir, n), "default")
+    keyed = _layout(keyed_partition_sizes(spark, tables_dir, n), "customized")
     report = default.unionByName(keyed, allowMissingColumns=True).agg(
         F.first("default", ignorenulls=True).alias("default"),
         F.first("customized", ignorenulls=True).alias("customized"),

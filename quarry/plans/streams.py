@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import hashing as H
 from quarry.operators import sketches as sk
-from quarry.session import table_path
+from quarry.session import cut_lineage, table_path, work_dir
 from quarry.sources import readers, sinks
 
 BLOOM_BATCH = 100
@@ -49,26 +49,28 @@ def bloom_probe(spark: SparkSession, tables_dir: str, batch_size: int = BLOOM_BA
 def bloom_false_positive_report(
     spark: SparkSession, tables_dir: str, batch_size: int = BLOOM_BATCH, out_dir: str | None = None
 ) -> DataFrame:
-    """``batch, n_negative, fp, tn, fpr``; with ``out_dir`` also the CSV ``Time,FPR``."""
+    """``batch, n_negative, fp, tn, fpr``; also written as CSV ``Time,FPR``."""
     report = sk.bloom_false_positive_report(stream_arrivals(spark, tables_dir, batch_size))
-    if out_dir:
-        sinks.write_csv(report.select("batch", "fpr"), out_dir, header=["Time", "FPR"], order_by=[F.col("Time")])
+    report = cut_lineage(report)
+    out_dir = out_dir or work_dir(spark, "bloom-false-positive-report")
+    sinks.write_csv(report.select("batch", "fpr"), out_dir, header=["Time", "FPR"], order_by=[F.col("Time")])
     return report
 
 
 def fm_distinct_report(
     spark: SparkSession, tables_dir: str, batch_size: int = FM_BATCH, out_dir: str | None = None
 ) -> DataFrame:
-    """``batch, n_rows, n_distinct, estimate``; with ``out_dir`` also the CSV and the ratio."""
+    """``batch, n_rows, n_distinct, estimate``; also written as CSV, with the ratio."""
     report = sk.fm_distinct_report(stream_arrivals(spark, tables_dir, batch_size))
-    if out_dir:
-        sinks.write_csv(
-            report.select("batch", "n_distinct", "estimate"),
-            f"{out_dir}/report",
-            header=["Time", "Ground Truth", "Estimation"],
-            order_by=[F.col("Time")],
-        )
-        sinks.write_csv(sk.fm_estimate_ratio(report), f"{out_dir}/ratio")
+    report = cut_lineage(report)
+    out_dir = out_dir or work_dir(spark, "fm-distinct-report")
+    sinks.write_csv(
+        report.select("batch", "n_distinct", "estimate"),
+        f"{out_dir}/report",
+        header=["Time", "Ground Truth", "Estimation"],
+        order_by=[F.col("Time")],
+    )
+    sinks.write_csv(sk.fm_estimate_ratio(report), f"{out_dir}/ratio")
     return report
 
 
@@ -85,15 +87,16 @@ def reservoir_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reservoir_snapshot_report(
     spark: SparkSession, tables_dir: str, batch_size: int = RESERVOIR_BATCH, out_dir: str | None = None
 ) -> DataFrame:
-    """``batch, seqnum, slot_0 .. slot_80``; with ``out_dir`` also the CSV report."""
+    """``batch, seqnum, slot_0 .. slot_80``; also written as the CSV report."""
     report = sk.reservoir_snapshot_report(stream_arrivals(spark, tables_dir, batch_size), batch_size)
-    if out_dir:
-        sinks.write_csv(
-            report.drop("batch"),
-            out_dir,
-            header=["seqnum", "0_id", "20_id", "40_id", "60_id", "80_id"],
-            order_by=[F.col("seqnum")],
-        )
+    report = cut_lineage(report)
+    out_dir = out_dir or work_dir(spark, "reservoir-snapshot-report")
+    sinks.write_csv(
+        report.drop("batch"),
+        out_dir,
+        header=["seqnum", "0_id", "20_id", "40_id", "60_id", "80_id"],
+        order_by=[F.col("seqnum")],
+    )
     return report
 
 

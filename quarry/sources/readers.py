@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.ordering import global_rank
 from quarry.sources import schemas
+from quarry.sources.sinks import CSV_OPTIONS
 
 DATE_PATTERN = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$"
 
@@ -86,15 +88,41 @@ def id_stream(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame
 def points_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Raw points: ``id, batch_tag, features``.
 
-    For CSV input without a header the first column is the id, the second is
-    skipped and the rest are the features.
+    CSV files have no header: the first field is the id, the second a tag, all
+    others are features, as many as the line has; an empty one is null. The tag
+    may be quoted and hold commas or line breaks, so a file is read by one task.
     """
     if fmt != "csv":
         return read_table(spark, path, schemas.POINTS, fmt)
-    raw = spark.read.option("mode", "FAILFAST").option("header", False).csv(path)
-    cols = raw.columns
-    return raw.select(
-        F.col(cols[0]).cast("long").alias("id"),
-        F.col(cols[1]).alias("batch_tag"),
-        F.array(*[F.col(c).cast("double") for c in cols[2:]]).alias("features"),
+    # Every record of more than one field misses this schema, so Spark hands over its text, line breaks in quotes included.
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "record", "header": False, "multiLine": True, "quote": '"', "escape": '"'}
+    records = spark.read.schema("only string, record string").options(**options).csv(path).select(F.coalesce("record", "only").alias("record"))
+    field = r'("(?:[^"]|"")*"|[^,]*)'
+    part = lambda k: F.regexp_extract("record", f"^(?s){field}(?:,{field})?(?:,(.*))?$", k)
+    unquoted = lambda text: F.regexp_replace(F.regexp_replace(text, r'^"|"$', ""), '""', '"')
+    numbers = F.transform(F.split(part(3), ","), lambda x: unquoted(x).try_cast("double"))
+    has_features = F.regexp_count("record", F.lit(f"(?s)^{field},{field},")) > 0
+    return records.select(
+        unquoted(part(1)).try_cast("long").alias("id"),
+        unquoted(part(2)).alias("batch_tag"),
+        F.when(has_features, numbers).otherwise(F.array().cast("array<double>")).alias("features"),
     )
+
+
+def _in_order(found: DataFrame, columns: list[str]) -> DataFrame:
+    """``line`` (from 1) before ``columns``: rows by file name, then by place in the file."""
+    placed = found.select(*columns, "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("place"))
+    return global_rank(placed, ["file_name", "file_block_start", "place"], "line").select("line", *columns)
+
+
+def report_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line, text``: the lines of a text report of one or more files, in order."""
+    return _in_order(spark.read.text(path).withColumnRenamed("value", "text"), ["text"])
+
+
+def report_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """``line`` and the columns of ``schema``: the records of a CSV report of one or more files, in order."""
+    # Text equal to nullValue reads as null, so it is one that no report holds.
+    options = {**CSV_OPTIONS, "nullValue": "\0", "emptyValue": "", "multiLine": True, "mode": "FAILFAST"}
+    found = spark.read.schema(schema).options(**options).csv(path)
+    return _in_order(found, found.columns)

@@ -1,9 +1,8 @@
 """Report sinks: Parquet tables, JSON objects, CSV files and text reports.
 
-Every sink writes a folder (Spark's part files). Reports whose size is
-bounded by a summary (one row, one line per city, batch or itemset size) are
-written as one part file; row-per-record outputs stay distributed and are
-range-sorted so the part files read back in order.
+Every sink writes a folder of Spark's part files. Ordered reports are sorted in
+ranges, one file each, so that the files read in the order of their names give
+the whole report (see ``readers.report_lines`` and ``readers.report_records``).
 """
 
 from __future__ import annotations
@@ -22,16 +21,15 @@ def write_json_report(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("overwrite").json(path)
 
 
-def write_csv(
-    df: DataFrame,
-    path: str,
-    header: list[str] | None = None,
-    order_by: list[Column] | None = None,
-    single_file: bool = True,
-) -> None:
-    """Write ``df`` as CSV with a header row, optionally renaming columns and ordering rows.
+#: Options by which CSV text reads back as it was: quotes doubled, spaces kept, null as nothing, empty text as quotes.
+CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-    Arrays are joined with commas first, since CSV has no array type.
+
+def write_csv(df: DataFrame, path: str, header: list[str] | None = None, order_by: list[Column] | None = None, leave_out: str = "") -> None:
+    """Write ``df`` as CSV with a header row, optionally renaming columns and ordering rows, by a column that is left out if need be.
+
+    Ordered rows go to part files in ranges, so the files' names give their
+    order. Arrays are joined with commas first, since CSV has no array type.
     """
     out = df
     for field in out.schema.fields:
@@ -41,17 +39,12 @@ def write_csv(
         out = out.toDF(*header)
     if order_by is not None:
         out = out.orderBy(*order_by)
-    if single_file:
-        out = out.coalesce(1)
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.drop(leave_out).write.mode("overwrite").options(**CSV_OPTIONS, nullValue="", emptyValue='""').csv(path)
 
 
-def write_lines(lines: DataFrame, path: str, order_by: list[Column], single_file: bool = True) -> None:
-    """Write a one-column ``line`` frame as text in the given order."""
-    out = lines.orderBy(*order_by)
-    if single_file:
-        out = out.coalesce(1)
-    out.select("line").write.mode("overwrite").text(path)
+def write_lines(lines: DataFrame, path: str, order_by: list[Column]) -> None:
+    """Write the ``line`` column as text in the given order, in part files whose names give their order."""
+    lines.orderBy(*order_by).select("line").write.mode("overwrite").text(path)
 
 
 def quoted_list(items: Column) -> Column:
@@ -110,14 +103,7 @@ def write_communities_report(communities: DataFrame, path: str) -> None:
 
 def write_betweenness_report(scores: DataFrame, path: str) -> None:
     """``('src', 'dst'),score`` per edge with the score rounded to 5 places, in rank order."""
-    score = F.bround("betweenness", 5)
-    # Doubles from ten million up would print with an exponent.
-    plain = F.regexp_replace(score.cast("decimal(38,5)").cast("string"), "0{1,4}$", "")
-    lines = scores.select(
-        "rank",
-        F.concat(
-            F.lit("('"), "src", F.lit("', '"), "dst", F.lit("'),"),
-            F.when(score >= 1e7, plain).otherwise(score.cast("string")),
-        ).alias("line"),
-    )
-    write_lines(lines, path, [F.col("rank")], single_file=False)
+    # Doubles print with an exponent from ten million up and below a thousandth, decimals never do.
+    plain = F.regexp_replace(F.bround("betweenness", 5).cast("decimal(38,5)").cast("string"), "0{1,4}$", "")
+    lines = scores.select("rank", F.concat(F.lit("('"), "src", F.lit("', '"), "dst", F.lit("'),"), plain).alias("line"))
+    write_lines(lines, path, [F.col("rank")])
