@@ -10,7 +10,7 @@ Supports are absolute basket counts and the test is ``>=``. Itemsets are
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import seeded_bucket
@@ -338,3 +338,41 @@ def rank_itemsets(itemsets: DataFrame) -> DataFrame:
     """Adds ``rank``: itemsets by size, then element by element in binary order."""
     ranked = global_rank(itemsets.select("items", F.size("items").alias("size"), "support"), ["size", "items"])
     return ranked.select("rank", "items", "size", "support")
+
+
+def association_rules(items: DataFrame, support: int) -> DataFrame:
+    """``antecedent, consequent, support, confidence, lift`` of all rules with a confidence of at least one half.
+
+    A rule leads from a set of items to one more item, and at least ``support``
+    baskets hold them all.
+    """
+    n = items.select("basket_id").distinct().count()
+    sets = cut_lineage(fpgrowth_itemsets(items, support).select("items", "support"))
+    rules = sets.where(F.size("items") > 1).select(
+        F.explode("items").alias("consequent"), "items", "support"
+    ).withColumn("antecedent", F.array_remove("items", F.col("consequent")))
+    whole = sets.select(F.col("items").alias("antecedent"), F.col("support").alias("n_antecedent"))
+    single = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("consequent"), F.col("support").alias("n_consequent"))
+    confidence = F.col("support") / F.col("n_antecedent")
+    found = rules.join(whole, "antecedent").where("2 * support >= n_antecedent").join(single, "consequent")
+    return found.select("antecedent", "consequent", "support", confidence.alias("confidence"), (confidence * n / F.col("n_consequent")).alias("lift"))
+
+
+def recommended_items(items: DataFrame, k: int) -> DataFrame:
+    """``basket_id, rank, item, score``: per basket, the k items outside it that are most like those inside.
+
+    Two items are as alike as the share of either's baskets that hold both, and
+    a score is the sum over the basket's items. Scores rounded to 9 places that
+    are equal go by the item.
+    """
+    items = cut_lineage(items.select("basket_id", "item"))
+    sizes = items.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    pairs = pair_supports(items).select(F.col("items")[0].alias("item"), F.col("items")[1].alias("other"), "support")
+    either = F.col("n") + F.col("n_other") - F.col("support")
+    alike = pairs.join(sizes, "item").join(sizes.toDF("other", "n_other"), "other").select("item", "other", (F.col("support") / either).alias("likeness"))
+    alike = cut_lineage(alike)
+    both = alike.unionByName(alike.select(F.col("other").alias("item"), F.col("item").alias("other"), "likeness"))
+    scores = items.join(both, "item").groupBy("basket_id", F.col("other").alias("item")).agg(F.sum("likeness").alias("score"))
+    new = scores.join(items, ["basket_id", "item"], "left_anti")
+    order = Window.partitionBy("basket_id").orderBy(F.round("score", 9).desc(), "item")
+    return new.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("basket_id", "rank", "item", "score")

@@ -165,3 +165,25 @@ def repartition_rows(df: DataFrame, n: int, key: str | None = None) -> DataFrame
     if key is None:
         return df.repartition(n)
     return df.repartitionById(n, first_char_partition(F.col(key), n))
+
+
+#: Ratings' worth of doubt: a business or user with this many is believed by half.
+DOUBT = 10.0
+
+
+def predict_ratings(known: DataFrame, asked: DataFrame, doubt: float = DOUBT) -> DataFrame:
+    """``asked`` with ``mean`` (of all known stars) and ``prediction``, between 1 and 5.
+
+    A prediction is the mean, plus how much better or worse than the mean the
+    business is rated, plus how much above or below that the user rates. Both
+    are drawn towards zero where few ratings are known, and are zero for new
+    businesses and users. Without known ratings the mean is 3.
+    """
+    mean = known.agg(F.avg("stars")).first()[0]
+    mean = 3.0 if mean is None else mean
+    shrunk = lambda error: F.sum(error) / (F.count(F.lit(1)) + doubt)
+    businesses = known.groupBy("business_id").agg(shrunk(F.col("stars") - mean).alias("_business"))
+    users = known.join(businesses, "business_id").groupBy("user_id").agg(shrunk(F.col("stars") - mean - F.col("_business")).alias("_user"))
+    joined = asked.join(businesses, "business_id", "left").join(users, "user_id", "left")
+    sum_of_all = mean + F.coalesce("_business", F.lit(0.0)) + F.coalesce("_user", F.lit(0.0))
+    return joined.select(*asked.columns, F.lit(mean).alias("mean"), F.least(F.greatest(sum_of_all, F.lit(1.0)), F.lit(5.0)).alias("prediction"))

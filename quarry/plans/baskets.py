@@ -293,6 +293,29 @@ def basket_itemsets(
     return _mine(kept, support, out_dir, method)
 
 
+# ---------------------------------------------------------------- rules and recommendations
+
+
+def basket_association_rules(spark: SparkSession, tables_dir: str, support: int = GROCERY_SUPPORT) -> DataFrame:
+    """``antecedent, consequent, support, confidence, lift``: what at least half of a product set's buyers also take.
+
+    Rules rest on the customer-day baskets that hold all of their products, at
+    least ``support`` of them.
+    """
+    return its.association_rules(product_items(spark, tables_dir), support)
+
+
+def recommended_businesses(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """``user_id, rank, business_id, score``: businesses not yet visited that are most like a user's own.
+
+    Two businesses are as alike as the share of either's users that both have;
+    a score sums the likeness to all businesses that the user visited.
+    """
+    return its.recommended_items(user_items(spark, tables_dir), k).select(
+        F.col("basket_id").alias("user_id"), "rank", F.col("item").alias("business_id"), "score"
+    )
+
+
 # ---------------------------------------------------------------- SQL statements
 
 
@@ -359,3 +382,24 @@ WITH cands AS ({APRIORI_CANDIDATES_SQL}),
 SELECT c.items, CAST((SELECT count(*) FROM baskets b WHERE list_has_all(b.items, c.items)) AS BIGINT) AS support
 FROM cands c
 """
+
+RECOMMENDED_BUSINESSES_SQL = """
+WITH v AS (SELECT DISTINCT user_id AS u, business_id AS b FROM visits WHERE NOT (user_id = 'user_id' AND business_id = 'business_id')),
+n AS (SELECT b, count(*) AS n FROM v GROUP BY b),
+alike AS (
+  SELECT x.b AS b, y.b AS c, count(*) / (any_value(nx.n) + any_value(ny.n) - count(*)) AS likeness
+  FROM v x JOIN v y ON x.u = y.u AND x.b != y.b JOIN n nx ON nx.b = x.b JOIN n ny ON ny.b = y.b GROUP BY 1, 2),
+scores AS (SELECT v.u, alike.c, sum(likeness) AS score FROM v JOIN alike USING (b) GROUP BY 1, 2)
+SELECT u AS user_id, CAST(row_number() OVER (PARTITION BY u ORDER BY round(score, 9) DESC, c) AS INTEGER) AS rank, c AS business_id, score
+FROM scores ANTI JOIN v ON v.u = scores.u AND v.b = scores.c QUALIFY rank <= 10
+"""
+
+BASKET_ASSOCIATION_RULES_SQL = f"""
+WITH sets AS ({itemsets_sql(f"(SELECT basket_id, product_id AS item FROM {_CLEANED})", GROCERY_SUPPORT)}),
+rules AS (SELECT items, support, unnest(items) AS consequent FROM sets WHERE size > 1),
+parted AS (SELECT list_filter(items, lambda x: x != consequent) AS antecedent, consequent, support FROM rules)
+SELECT antecedent, consequent, p.support, p.support / a.support AS confidence,
+       p.support / a.support * (SELECT count(DISTINCT basket_id) FROM {_CLEANED}) / c.support AS lift
+FROM parted p JOIN sets a ON a.items = p.antecedent JOIN sets c ON c.items = [p.consequent]
+WHERE 2 * p.support >= a.support
+"""

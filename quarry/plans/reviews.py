@@ -8,7 +8,7 @@ same tables, what each job returns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import relational as rel
@@ -266,3 +266,54 @@ def partition_report(spark: SparkSession, tables_dir: str, n: int, out_dir: str
     if out_dir:
         sinks.write_json_report(report, out_dir)
     return report
+
+
+# ---------------------------------------------------------------- words and ratings
+
+
+def business_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """``business_id, rank, word, n, score``: the words that best set a business's reviews apart.
+
+    A word is a run of letters and combining marks in lower case. It scores its
+    occurrences in the business's reviews times the logarithm of how much rarer
+    than a word of all businesses it is. Reviews delivered twice count once.
+    """
+    once = load_reviews(spark, tables_dir).select("review_id", "business_id", "text").dropDuplicates(["review_id"])
+    words = once.select("business_id", F.explode(F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}]+"), F.lit(0))).alias("word"))
+    counts = cut_lineage(words.groupBy("business_id", F.lower("word").alias("word")).agg(F.count(F.lit(1)).alias("n")))
+    n_businesses = counts.select("business_id").distinct().count()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_with")).where(F.col("n_with") < n_businesses)
+    scored = counts.join(spread, "word").withColumn("score", F.col("n") * F.log(F.lit(float(n_businesses)) / F.col("n_with")))
+    order = Window.partitionBy("business_id").orderBy(F.round("score", 9).desc(), "word")
+    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("business_id", "rank", "word", "n", "score")
+
+
+BUSINESS_KEYWORDS_SQL = """
+WITH once AS (SELECT DISTINCT ON (review_id) review_id, business_id, text FROM reviews),
+words AS (SELECT business_id, lower(unnest(regexp_extract_all(text, '[\\p{L}\\p{M}]+'))) AS word FROM once),
+counts AS (SELECT business_id, word, count(*) AS n FROM words GROUP BY 1, 2),
+spread AS (SELECT word, count(*) AS n_with FROM counts GROUP BY 1),
+scored AS (
+  SELECT business_id, word, n, n * ln((SELECT count(DISTINCT business_id) FROM counts) / n_with) AS score
+  FROM counts JOIN spread USING (word))
+SELECT business_id, CAST(row_number() OVER (PARTITION BY business_id ORDER BY round(score, 9) DESC, word) AS INTEGER) AS rank, word, n, score
+FROM scored WHERE score > 0 QUALIFY rank <= 10
+"""
+
+
+def rating_predictions(
+    spark: SparkSession, tables_dir: str, first_test_date: str = "2019-01-01 00:00:00", out_dir: str | None = None
+) -> DataFrame:
+    """``review_id, user_id, business_id, stars, prediction`` of all ratings from ``first_test_date`` on.
+
+    Predictions rest on the earlier ratings alone. The root mean square error,
+    and that of always predicting the earlier ratings' mean, are written as JSON.
+    """
+    rated = load_reviews(spark, tables_dir).where(F.col("stars").isNotNull()).select("review_id", "user_id", "business_id", "stars", "date")
+    rated = rated.dropDuplicates(["review_id"])
+    later = F.col("date") >= F.lit(first_test_date).cast("timestamp_ntz")
+    predicted = cut_lineage(rel.predict_ratings(rated.where(~later), rated.where(later)))
+    error = lambda value: F.sqrt(F.avg((F.col("stars") - value) ** 2))
+    report = predicted.agg(F.count(F.lit(1)).alias("n"), error(F.col("prediction")).alias("rmse"), error(F.col("mean")).alias("rmse_of_mean"))
+    sinks.write_json_report(report, out_dir or work_dir(spark, "rating-errors"))
+    return predicted.drop("mean").select("review_id", "user_id", "business_id", "stars", "prediction")

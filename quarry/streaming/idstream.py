@@ -63,14 +63,18 @@ class StateStore:
         table = self.spark.read.option("basePath", f"{self.root}/{name}").parquet(f"{self.root}/{name}")
         return table.where(F.col("epoch") <= epoch).select(*columns)
 
-    def last_progress(self, before: int | None = None) -> tuple[int | None, int, int | None]:
-        """Id, arrivals in completed batches and their greatest ``seq`` of the last committed micro-batch."""
+    def read_all(self, name: str, schema: str) -> DataFrame:
+        """All versions of a table, which may not exist yet."""
         try:
-            commits = self.spark.read.schema(f"{PROGRESS}, epoch long").parquet(f"{self.root}/progress")
+            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return None, 0, None  # nothing was committed yet
+            return self.spark.createDataFrame([], schema)
+
+    def last_progress(self, before: int | None = None) -> tuple[int | None, int, int | None]:
+        """Id, arrivals in completed batches and their greatest ``seq`` of the last committed micro-batch."""
+        commits = self.read_all("progress", f"{PROGRESS}, epoch long")
         if before is not None:
             commits = commits.where(F.col("epoch") < before)
         row = commits.orderBy(F.col("epoch").desc()).select("epoch", "n_arrivals", "max_seq").first()
@@ -237,3 +241,26 @@ def run_id_stream(
     rest = cut_lineage(_numbered(store.read("waiting", last, WAITING), n_before, batch_size))
     tail = summary.tables(Step(store, last, rest))
     return {name: table if name in summary.replaced else store.read_until(name, last, summary.schemas[name]).unionByName(table) for name, table in tail.items()}
+
+
+def run_hourly_activity(
+    spark: SparkSession, source_dir: str, work: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """``hour, n_arrivals, n_keys`` by the time that records were emitted, however late they come.
+
+    Each micro-batch writes its arrivals per hour and key under its own id, so a
+    repeated one replaces its own figures only. Sums are taken when read, so no
+    hour is ever closed.
+    """
+    store = StateStore(spark, f"{work}/state")
+    columns = "hour timestamp_ntz, key string, n long"
+    hour = F.expr("make_timestamp_ntz(year(emitted_at), month(emitted_at), day(emitted_at), hour(emitted_at), 0, 0)")
+    records = read_id_stream(spark, source_dir, pattern, max_files_per_trigger).where(F.col("key").isNotNull()).dropDuplicates(["seq"])
+
+    def handle(new: DataFrame, epoch: int) -> None:
+        store.write(new.groupBy(hour.alias("hour"), "key").agg(F.count("*").alias("n")), "hours", epoch)
+
+    query = records.writeStream.foreachBatch(handle).option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start()
+    query.awaitTermination()
+    per_key = store.read_all("hours", columns).groupBy("hour", "key").agg(F.sum("n").alias("n"))
+    return per_key.groupBy("hour").agg(F.sum("n").alias("n_arrivals"), F.count("*").alias("n_keys"))

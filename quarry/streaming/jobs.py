@@ -70,3 +70,15 @@ def stream_reservoir_snapshot(spark: SparkSession, tables_dir: str, batch_size:
     """``batch, seqnum, slot_0 .. slot_80``: watched reservoir slots after every batch."""
     tables = _run(spark, tables_dir, "snapshots", ids.Reservoir(batch_size), batch_size, work, pattern, max_files_per_trigger)
     return tables["snapshots"]
+
+
+def stream_hourly_activity(spark: SparkSession, tables_dir: str, work: str | None = None,
+                           pattern: str = ID_STREAM_FILES, max_files_per_trigger: int | None = None) -> DataFrame:
+    """``hour, n_arrivals, n_keys``: arrivals and distinct users per hour of emission, late records included."""
+    return ids.run_hourly_activity(spark, tables_dir, work or work_dir(spark, "hours"), pattern, max_files_per_trigger)
+
+
+STREAM_HOURLY_ACTIVITY_SQL = """
+WITH once AS (SELECT DISTINCT ON (seq) seq, key, emitted_at FROM id_stream WHERE key IS NOT NULL)
+SELECT date_trunc('hour', emitted_at) AS hour, count(*) AS n_arrivals, count(DISTINCT key) AS n_keys FROM once GROUP BY 1
+"""

@@ -31,6 +31,7 @@ def _pairs():
         pytest.param(stream_jobs.stream_fm_distinct_report, streams.FM_DISTINCT_REPORT_SQL, id="stream.fm_report"),
         pytest.param(stream_jobs.stream_reservoir_snapshot, streams.RESERVOIR_SNAPSHOT_REPORT_SQL, id="stream.reservoir"),
     ]
+    out.append(pytest.param(stream_jobs.stream_hourly_activity, stream_jobs.STREAM_HOURLY_ACTIVITY_SQL, id="stream.hourly_activity"))
     return out
 
 
