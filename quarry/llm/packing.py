@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tokens import read_definition, text_encoder, tokenizer_path
+from quarry.llm.tokens import read_definition, batch_encoder, tokenizer_path
 from quarry.session import cut_lineage, table_path
 
 SEQUENCE_TOKENS = 4096
@@ -49,11 +49,11 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = SEQUEN
     end = np.array([END_ID], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = text_encoder(definition)
+        encode = batch_encoder(definition)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].array, batch["text"], strict=True):
-                ids = encode(text) + end
+            for doc_id, found in zip(batch["doc_id"].array, encode(batch["text"]), strict=True):
+                ids = found + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))

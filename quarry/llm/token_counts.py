@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tokens import WORD_TOKENIZER, read_definition, text_encoder, tokenizer_path
+from quarry.llm.tokens import WORD_TOKENIZER, read_definition, batch_encoder, tokenizer_path
 from quarry.session import table_path, work_dir
 
 GROUP = ["source", "lang", "tokenizer_version"]
@@ -34,9 +34,9 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, version: str) -> Dat
     definition = read_definition(tokenizer_file)
 
     def count(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = text_encoder(definition)
+        encode = batch_encoder(definition)
         for batch in texts:
-            yield pd.Series([len(encode(text)) // 4 for text in batch], dtype="int64")
+            yield pd.Series([len(ids) // 4 for ids in encode(batch)], dtype="int64")
 
     n_tokens = F.pandas_udf(count, "long")("text")
     return documents.select("doc_id", "source", "lang", "text").select("doc_id", "source", "lang", F.lit(version).alias("tokenizer_version"), n_tokens.alias("n_tokens"))

@@ -1,7 +1,7 @@
 """Token ids of whole texts from a public tokenizer file that drops white space.
 
 Such a tokenizer treats every run of characters between white space on its
-own, so ids are looked up per run and encoded once per worker. The cache is
+own, so ids are looked up per run and encoded once per task. What is kept is
 emptied when full; memory stays bounded whatever the vocabulary of the corpus.
 """
 
@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_RUNS = 300_000
+CACHED_RUNS = 200_000
+#: Characters of text whose new runs are encoded together.
+CHARACTERS_AT_ONCE = 1 << 20
 #: The file in the tokenizer folder that the document queries use.
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -27,35 +29,63 @@ def tokenizer_path(name: str = WORD_TOKENIZER, folder: str | None = None) -> str
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class _RunIds(dict):
-    """Ids of a run of characters, as little-endian unsigned 32-bit numbers."""
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> Tokenizer:
+    return Tokenizer.from_str(definition)
+
+
+def batch_encoder(definition: str) -> Callable[[Iterable[str | None]], list[bytes]]:
+    """The encoder for a tokenizer file's content: texts to their ids as little-endian unsigned 32-bit numbers.
+
+    It keeps the runs that it has met; a task makes its own, so that they go with it.
+    """
+    tokenizer = _tokenizer(definition)
+    known: dict[str, bytes] = {}
+
+    def learn(runs: list[str]) -> dict[str, bytes]:
+        # Joined, they take half the time that single calls would. Each token's place tells its run.
+        found = tokenizer.encode(" ".join(runs), add_special_tokens=False)
+        starts = np.cumsum([0, *[len(run) + 1 for run in runs]])
+        bounds = np.searchsorted([start for start, _ in found.offsets], starts).tolist()
+        ids = np.array(found.ids, "<u4")
+        return {run: ids[low:high].tobytes() for run, low, high in zip(runs, bounds, bounds[1:], strict=False)}
+
+    def encode(texts: Iterable[str | None]) -> list[bytes]:
+        out: list[bytes] = []
+        waiting: list[list[str]] = []
+        new: dict[str, None] = {}
+        size = 0
+
+        def flush() -> None:
+            nonlocal size
+            if new:
+                known.update(learn(list(new)))
+            out.extend(b"".join([known[run] for run in runs]) for runs in waiting)
+            if len(known) > CACHED_RUNS:
+                known.clear()
+            waiting.clear()
+            new.clear()
+            size = 0
+
+        for text in texts:
+            # Python counts four separators as white space that tokenizers keep.
+            rare = text and any(c in text for c in "\x1c\x1d\x1e\x1f")
+            runs = [] if not text else list(filter(None, _RUNS.split(text))) if rare else text.split()
+            waiting.append(runs)
+            new.update(dict.fromkeys(run for run in runs if run not in known))
+            size += len(text or "")
+            if size >= CHARACTERS_AT_ONCE:
+                flush()
+        flush()
+        return out
 
-    def __init__(self, definition: str):
-        super().__init__()
-        self._tokenizer = Tokenizer.from_str(definition)
-
-    def __missing__(self, run: str) -> bytes:
-        ids = np.array(self._tokenizer.encode(run, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(self) >= CACHED_RUNS:
-            self.clear()
-        if len(run) <= 100:
-            self[run] = ids
-        return ids
+    return encode
 
 
-@lru_cache(maxsize=2)
 def text_encoder(definition: str) -> Callable[[str | None], bytes]:
-    """The encoder for a tokenizer file's content: text to its ids as little-endian unsigned 32-bit numbers."""
-    known = _RunIds(definition)
-
-    def encode(text: str | None) -> bytes:
-        if not text:
-            return b""
-        # Python counts four separators as white space that tokenizers keep.
-        rare = any(c in text for c in "\x1c\x1d\x1e\x1f")
-        return b"".join([known[run] for run in (filter(None, _RUNS.split(text)) if rare else text.split())])
-
-    return encode
+    """The same for single texts."""
+    encode = batch_encoder(definition)
+    return lambda text: encode([text])[0]
 
 
 def read_definition(path: str) -> str:

@@ -114,11 +114,11 @@ def test_line_keys_come_from_all_shingles(spark):
     table = spark.createDataFrame([(i, len(t), t) for i, t in enumerate(texts)], "line long, length int, words string")
     signed = lambda h: h - 2**64 if h >= 2**63 else h
     for row in lines.with_keys(table.union(table)).collect():
-        text = texts[row["line"]]
+        text = texts[row["line"]].encode()
         hashes = {xxhash.xxh64_intdigest(text[i : i + 6], seed=42) for i in range(max(1, len(text) - 5))}
         least = [min(signed(h ^ (k * 0x9E3779B97F4A7C15 % 2**64)) for h in hashes) for k in range(32)]
         expected = spark.range(1).select(*[F.xxhash64(F.lit(k), *[F.lit(least[(k + s) % 32]).cast("long") for s in (0, 1, 4, 9)]) for k in range(32)]).first()
-        assert row["length"] == len(text) and row["keys"] == list(expected)
+        assert row["length"] == len(texts[row["line"]]) and row["keys"] == list(expected)
 
 
 def test_short_lines_with_an_edited_word_are_found(spark):
