@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from quarry.functions.ordering import global_rank
 from quarry.operators.components import component_labels
+from quarry.operators.itemsets import basket_items, pairs_sharing
 from quarry.session import cut_lineage
 
 
@@ -24,37 +25,14 @@ from quarry.session import cut_lineage
 def overlap_edges(pairs: DataFrame, node: str, item: str, threshold: int) -> DataFrame:
     """``src, dst, overlap``: node pairs sharing at least ``threshold`` distinct items.
 
-    Exact prefix filtering (as in set-similarity joins): items are ordered
-    globally from rarest to most common, and each node keeps the first
-    ``|items| - threshold + 1`` of its items as its prefix. Two nodes sharing
-    ``threshold`` items must share a prefix item, so candidate pairs come from
-    joining prefixes on the item. Popular items sort last and stay out of
-    almost every prefix, so a hot item never fans out into all pairs of its
-    visitors. Candidates are then verified by counting their shared items.
+    The nodes of an item are a basket. Only pairs that share some of their less
+    popular items are formed, so a popular item never fans out into all pairs
+    of its visitors.
     """
     if threshold < 1:
         raise ValueError("threshold must be at least 1")
-    ui = pairs.select(F.col(node).alias("u"), F.col(item).alias("i")).where(
-        F.col("u").isNotNull() & F.col("i").isNotNull()
-    ).distinct()
-    sizes = ui.groupBy("u").agg(F.count(F.lit(1)).alias("n_items")).where(F.col("n_items") >= threshold)
-    ui = cut_lineage(ui.join(sizes, "u", "left_semi"))
-    freq = ui.groupBy("i").agg(F.count(F.lit(1)).alias("f"))
-    ranked = ui.join(freq, "i").join(sizes, "u").withColumn(
-        "pos", F.row_number().over(Window.partitionBy("u").orderBy("f", "i"))
-    )
-    prefix = ranked.where(F.col("pos") <= F.col("n_items") - threshold + 1).select("u", "i")
-    a, b = prefix.alias("a"), prefix.alias("b")
-    candidates = (
-        a.join(b, (F.col("a.i") == F.col("b.i")) & (F.col("a.u") < F.col("b.u")))
-        .select(F.col("a.u").alias("src"), F.col("b.u").alias("dst"))
-        .distinct()
-    )
-    candidates = cut_lineage(candidates)
-    left = candidates.join(ui.withColumnRenamed("u", "src"), "src")
-    shared = left.join(ui.withColumnRenamed("u", "dst"), ["dst", "i"])
-    counted = shared.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("overlap"))
-    return counted.where(F.col("overlap") >= threshold).select("src", "dst", "overlap")
+    shared = pairs_sharing(basket_items(pairs, item, node), threshold)
+    return shared.groupBy(F.col("item").alias("src"), F.col("last").alias("dst")).agg(F.count(F.lit(1)).alias("overlap"))
 
 
 def canonical_edges(edges: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:
