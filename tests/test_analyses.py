@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +20,22 @@ def test_recommended_items_of_two_baskets(spark):
     assert [tuple(r) for r in its.recommended_items(items, 10).collect()] == [("x", 1, "b", 0.5)]
 
 
+@pytest.mark.parametrize("popular", [1, 8, 1000])
+def test_recommended_items_with_popular_ones(spark, popular):
+    rng = random.Random(7)
+    baskets = {f"u{b:02}": {"p"} | set(rng.sample([f"i{k:02}" for k in range(30)], rng.randint(0, 4))) for b in range(40)}
+    baskets["v"] = {"i01"}
+    users = {i: {b for b, held in baskets.items() if i in held} for i in set().union(*baskets.values())}
+    expected = []
+    for b, held in baskets.items():
+        score = {c: sum(len(users[c] & users[i]) / len(users[c] | users[i]) for i in held) for c in set(users) - held}
+        best = sorted((-round(s, 9), c) for c, s in score.items() if s > 0)[:5]
+        expected += [(b, rank, c, -s) for rank, (s, c) in enumerate(best, 1)]
+    items = spark.createDataFrame([(b, i) for b, held in baskets.items() for i in held], "basket_id string, item string")
+    got = its.recommended_items(items, 5, popular).collect()
+    assert sorted((r["basket_id"], r["rank"], r["item"], round(r["score"], 9)) for r in got) == sorted(expected)
+
+
 def test_association_rules(spark):
     baskets = {1: "ab", 2: "ab", 3: "abc", 4: "a", 5: "c"}
     items = spark.createDataFrame([(str(b), i) for b, held in baskets.items() for i in held], "basket_id string, item string")
