@@ -141,6 +141,15 @@ def test_similar_lines_behind_unlike_representatives(spark):
     assert {(r["line"], r["other"]) for r in lines.similar_lines(table.drop("words"), table).collect()} == {(51, 50), (61, 60)}
 
 
+def test_a_linked_line_still_links_others(spark):
+    first = "a" * 200
+    second, third = "b" * 15 + first[15:], "b" * 30 + first[30:]
+    # Only the second line is like both others, and it comes after the lines that meet all others at once.
+    rows = [(0, first)] + [(k, chr(70 + k) * 200) for k in range(1, 20)] + [(50, second), (51, third)]
+    table = spark.createDataFrame([(line, [0], len(words), words) for line, words in rows], "line long, keys array<long>, length int, words string")
+    assert {(r["line"], r["other"]) for r in lines.similar_lines(table.drop("words"), table).collect()} == {(50, 0), (51, 50)}
+
+
 def test_long_lines_are_compared_by_characters(spark):
     words = [f"word{k:04}" for k in range(400)]
     typos = " ".join(w[:-1] + "x" if k % 2 else w for k, w in enumerate(words))
