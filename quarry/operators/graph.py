@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from quarry.functions.ordering import global_rank
 from quarry.operators.components import component_labels
-from quarry.operators.itemsets import basket_items, pairs_sharing_counts
+from quarry.operators.itemsets import basket_rows, pairs_sharing_counts
 from quarry.session import cut_lineage
 
 
@@ -31,7 +31,7 @@ def overlap_edges(pairs: DataFrame, node: str, item: str, threshold: int) -> Dat
     """
     if threshold < 1:
         raise ValueError("threshold must be at least 1")
-    return pairs_sharing_counts(basket_items(pairs, item, node), threshold).toDF("src", "dst", "overlap")
+    return pairs_sharing_counts(basket_rows(pairs, item, node), threshold).toDF("src", "dst", "overlap")
 
 
 def canonical_edges(edges: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:
