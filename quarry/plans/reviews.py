business_keywords: count a business's words together, under a number for its id

Symptom: The task that counts words by business ran out of memory and spilled. On 0.9 million reviews it spilled 4,064 MB from memory, 551 MB of it to disk.
Evidence: Reviews lay spread by review id, so a task held nearly every review's words as new pairs of business and word, each with a 22-letter business id; one task held up to 623 MB.
Fix: Businesses are numbered, and the join that adds the number brings a business's reviews together before their words are counted. Names return once the best words are known.
Effect: at 1 GB of input CPU 1151 -> 993 s, shuffle 8.75 -> 4.78 GB, spill 0.22 -> 0.00 GB, read 0.63 -> 0.65 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 944 -> 738 MB; at 6 GB of input CPU 6798 -> 5219 s, shuffle 57.24 -> 30.77 GB, spill 0.18 -> 0.00 GB, read 3.79 -> 3.93 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 1108 -> 940 MB; with hot keys, at 1 GB of input CPU 1266 -> 943 s, shuffle 7.55 -> 4.49 GB, spill 0.16 -> 0.00 GB, read 0.63 -> 0.65 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 877 -> 772 MB.

@@ -278,14 +278,28 @@ def business_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
     occurrences in the business's reviews times the logarithm of how much rarer
     than a word of all businesses it is. Reviews delivered twice count once.
     """
-    once = load_reviews(spark, tables_dir).select("review_id", "business_id", "text").dropDuplicates(["review_id"])
-    words = once.select("business_id", F.explode(F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}]+"), F.lit(0))).alias("word"))
-    counts = cut_lineage(words.groupBy("business_id", F.lower("word").alias("word")).agg(F.count(F.lit(1)).alias("n")))
-    n_businesses = counts.select("business_id").distinct().count()
+    reviews = load_reviews(spark, tables_dir).select("review_id", "business_id", "text")
+    # Numbers take a fraction of an id's room in the many rows of words. They are drawn once, as the checkpoint is written.
+    businesses = cut_lineage(reviews.select("business_id").distinct().withColumn("business", F.monotonically_increasing_id()))
+    words = review_words(reviews.dropDuplicates(["review_id"]), businesses)
+    counts = cut_lineage(words.groupBy("business", F.lower("word").alias("word")).agg(F.count(F.lit(1)).alias("n")))
+    n_businesses = counts.select("business").distinct().count()
     spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_with")).where(F.col("n_with") < n_businesses)
     scored = counts.join(spread, "word").withColumn("score", F.col("n") * F.log(F.lit(float(n_businesses)) / F.col("n_with")))
-    order = Window.partitionBy("business_id").orderBy(F.round("score", 9).desc(), "word")
-    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("business_id", "rank", "word", "n", "score")
+    order = Window.partitionBy("business").orderBy(F.round("score", 9).desc(), "word")
+    best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    # A missing business id has no number and gets none back.
+    return best.join(businesses, "business", "left").select("business_id", "rank", "word", "n", "score")
+
+
+def review_words(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+    """``business, word``: every word of ``reviews`` beside the number that ``businesses`` gives its ``business_id``.
+
+    The join is a shuffle even if ``businesses`` is small: it brings a business's
+    reviews together, so a task that counts their words holds each word once.
+    """
+    numbered = reviews.join(businesses.hint("shuffle_hash"), "business_id", "left")
+    return numbered.select("business", F.explode(F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}]+"), F.lit(0))).alias("word"))
 
 
 BUSINESS_KEYWORDS_SQL = """

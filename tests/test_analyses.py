@@ -43,6 +43,25 @@ def test_association_rules(spark):
     assert found == {("a", "b"): (3, 0.75, 1.25), ("b", "a"): (3, 1.0, 1.25)}
 
 
+REVIEW = "review_id string, user_id string, business_id string, stars double, useful long, funny long, cool long, text string, date string"
+
+
+def test_keywords_of_missing_ids_and_texts(spark, tmp_path):
+    texts = [("r1", "b1", "Tea tea, cake"), ("r1", "b1", "Tea tea, cake"), ("r2", None, "soup cake"), ("r3", None, "Soup"), ("r4", "b2", None), ("r5", "b3", ""), ("r6", "b4", "cake")]
+    rows = [(r, "u", b, 5.0, 0, 0, 0, text, "2019-01-01 00:00:00") for r, b, text in texts]
+    spark.createDataFrame(rows, REVIEW).write.parquet(f"{tmp_path}/reviews.parquet")
+    found = {(r["business_id"], r["rank"], r["word"], r["n"], round(r["score"], 6)) for r in reviews.business_keywords(spark, f"{tmp_path}").collect()}
+    assert found == {("b1", 1, "tea", 2, 2.197225), (None, 1, "soup", 2, 2.197225)}
+
+
+def test_words_of_a_business_meet_in_one_task(spark):
+    texts = spark.range(2000).selectExpr("cast(id as string) as review_id", "concat('b', id % 40) as business_id", "'some words' as text").repartition(16)
+    businesses = spark.range(40).selectExpr("concat('b', id) as business_id", "id as business")
+    words = reviews.review_words(texts, businesses)
+    assert words.count() == 4000
+    assert words.select("business", F.spark_partition_id()).distinct().count() == 40
+
+
 def test_predictions_use_known_ratings_only(spark):
     columns = "review_id string, user_id string, business_id string, stars double"
     known = spark.createDataFrame([(f"k{i}", f"u{i % 4}", "good" if i % 2 else "bad", 5.0 if i % 2 else 2.0) for i in range(80)], columns)
