@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 CACHED_RUNS = 200_000
 #: Characters of text whose new runs are encoded together.
@@ -40,27 +40,37 @@ def batch_encoder(definition: str) -> Callable[[Iterable[str | None]], list[byte
     It keeps the runs that it has met; a task makes its own, so that they go with it.
     """
     tokenizer = _tokenizer(definition)
+    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    named = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    # No run holds a space. As a token of its own it parts the ids of joined runs, so no places in the text are needed.
+    parted = Tokenizer(tokenizer.model)
+    parted.pre_tokenizer = tokenizer.pre_tokenizer
+    parted.add_special_tokens([AddedToken(" ", normalized=False)])
+    space = parted.token_to_id(" ")
     known: dict[str, bytes] = {}
 
     def learn(runs: list[str]) -> dict[str, bytes]:
-        # Joined, they take half the time that single calls would. Each token's place tells its run.
-        found = tokenizer.encode(" ".join(runs), add_special_tokens=False)
-        starts = np.cumsum([0, *[len(run) + 1 for run in runs]])
-        bounds = np.searchsorted([start for start, _ in found.offsets], starts).tolist()
-        ids = np.array(found.ids, "<u4")
-        return {run: ids[low:high].tobytes() for run, low, high in zip(runs, bounds, bounds[1:], strict=False)}
+        joined = " ".join(runs)
+        normal = normalize(joined)
+        if any(name in text for name in named for text in (joined, normal)):
+            # The file's named tokens, such as an end of text, are looked for before a run is normalised.
+            return {run: np.array(tokenizer.encode(run, add_special_tokens=False).ids, "<u4").tobytes() for run in runs}
+        ids = np.array(parted.encode_batch_fast([normal], add_special_tokens=False)[0].ids, "<u4")
+        ends = (4 * np.flatnonzero(ids == space)).tolist()
+        data = ids.tobytes()
+        return {run: data[low:high] for run, low, high in zip(runs, [0, *[end + 4 for end in ends]], [*ends, len(data)], strict=True)}
 
     def encode(texts: Iterable[str | None]) -> list[bytes]:
         out: list[bytes] = []
         waiting: list[list[str]] = []
-        new: dict[str, None] = {}
+        new: set[str] = set()
         size = 0
 
         def flush() -> None:
             nonlocal size
             if new:
                 known.update(learn(list(new)))
-            out.extend(b"".join([known[run] for run in runs]) for runs in waiting)
+            out.extend(b"".join(map(known.__getitem__, runs)) for runs in waiting)
             if len(known) > CACHED_RUNS:
                 known.clear()
             waiting.clear()
@@ -72,7 +82,7 @@ def batch_encoder(definition: str) -> Callable[[Iterable[str | None]], list[byte
             rare = text and any(c in text for c in "\x1c\x1d\x1e\x1f")
             runs = [] if not text else list(filter(None, _RUNS.split(text))) if rare else text.split()
             waiting.append(runs)
-            new.update(dict.fromkeys(run for run in runs if run not in known))
+            new.update(set(runs).difference(known))
             size += len(text or "")
             if size >= CHARACTERS_AT_ONCE:
                 flush()

@@ -210,6 +210,16 @@ def test_token_ids_equal_the_tokenizers():
         assert np.frombuffer(encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_token_ids_of_texts_encoded_together():
+    plain = Tokenizer.from_file(tokens.tokenizer_path())
+    encode = tokens.batch_encoder(tokens.read_definition(tokens.tokenizer_path()))
+    # Made up for the test: accents in two spellings, and the tokenizer's own names within words.
+    together = [["E\u0301t\u00e9 'SUN' it's", None, "", " ", "the the \u0301 The"], ["a<|ENDOFTEXT|>b the", "<|endoftext|>", "new\u00a0word's \x1dend"]]
+    for texts in together:
+        expected = [plain.encode(text or "", add_special_tokens=False).ids for text in texts]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encode(texts)] == expected
+
+
 def test_packing_is_gapless_and_complete(odd_documents, empty_documents):
     pieces = packing.pack_sequences(packing.cut_pieces(odd_documents, tokens.tokenizer_path(), 512), 512).collect()
     by_sequence: dict[int, list] = {}
